@@ -25,10 +25,16 @@ def quarantine(df: DataFrame, path: str, columns: list[str]) -> None:
 
 
 def write_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
-    """Write a small metrics record (one JSON line) next to a job's output."""
-    spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "value string").coalesce(
-        1
-    ).write.mode("errorifexists").text(path)
+    """Write a small metrics record (one JSON line) next to a job's output,
+    straight through the Hadoop file system (no Spark job for one line)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray((json.dumps(metrics, sort_keys=True) + "\n").encode("utf-8")))
+    finally:
+        out.close()
 
 
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
