@@ -213,3 +213,23 @@ def co_presence_pairs(assignments: DataFrame, min_buckets: int = 3) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n_buckets"))
         .filter(F.col("n_buckets") >= min_buckets)
     )
+
+
+def entry_exit_sensors(assignments: DataFrame) -> DataFrame:
+    """Where devices enter and leave: per sensor, the devices whose first
+    (``n_entries``) or last (``n_exits``) non-zero assignment of the festival
+    is there.  A device has one assignment per bucket, so its first and last
+    are unique; the per-device step is a hash aggregate."""
+    real = assignments.filter(F.col("sensor_id") != config.FALLBACK_SENSOR)
+    ends = real.groupBy("device").agg(
+        F.min_by("sensor_id", "bucket_start").alias("entry"),
+        F.max_by("sensor_id", "bucket_start").alias("exit"),
+    )
+    return (
+        ends.select(F.explode(F.array(
+            F.struct(F.col("entry").alias("sensor_id"), F.lit(1).alias("e"), F.lit(0).alias("x")),
+            F.struct(F.col("exit").alias("sensor_id"), F.lit(0).alias("e"), F.lit(1).alias("x")),
+        )).alias("r"))
+        .groupBy(F.col("r.sensor_id").alias("sensor_id"))
+        .agg(F.sum("r.e").cast("bigint").alias("n_entries"), F.sum("r.x").cast("bigint").alias("n_exits"))
+    )

@@ -129,3 +129,8 @@ def export_sightings_json(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = materialize(out, f"{run}/table")
     out.select(F.col("json").alias("value")).write.mode("errorifexists").text(f"{run}/json")
     return out
+
+
+def entry_exit_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how many devices were first and last placed there."""
+    return oc.entry_exit_sensors(_assignments(spark, data_dir))

@@ -196,15 +196,29 @@ def classify_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.select("line_id", "heatmap", "devices", "stays")
 
 
-def _log_lines_for(spark: SparkSession, data_dir: str, run: str, job: str) -> DataFrame:
-    """Kept lines of ``job`` (a status column); its bad lines are quarantined
-    with line_id, file, text and the reason."""
-    parsed = materialize(ln.parse_sensor_log(tables.log_lines(spark, data_dir)), f"{run}/parsed")
-    quarantine(
-        parsed.filter(F.col(job) == ln.BAD).withColumn("reason", _bad_reason(job)),
-        f"{run}/quarantine",
-        ["line_id", "file", "line", "reason"],
-    )
+ON_MALFORMED = ("quarantine", "fail", "drop")
+
+
+def _log_lines_for(spark: SparkSession, data_dir: str, run: str, job: str,
+                   on_malformed: str = "quarantine") -> DataFrame:
+    """Kept lines of ``job`` (a status column).  Bad lines are quarantined
+    with line_id, file, text and the reason (``quarantine``), make the job
+    fail (``fail``), or are left out (``drop``)."""
+    if on_malformed not in ON_MALFORMED:
+        raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
+    parsed = ln.parse_sensor_log(tables.log_lines(spark, data_dir))
+    if on_malformed == "fail":
+        bad = F.col(job) == ln.BAD
+        guard = F.when(bad, F.raise_error(F.concat(F.lit("malformed log line "), F.col("line_id").cast("string"),
+                                                   F.lit(" in "), F.col("file")))).otherwise(F.lit(True))
+        parsed = parsed.filter(guard.isNotNull())
+    parsed = materialize(parsed, f"{run}/parsed")
+    if on_malformed == "quarantine":
+        quarantine(
+            parsed.filter(F.col(job) == ln.BAD).withColumn("reason", _bad_reason(job)),
+            f"{run}/quarantine",
+            ["line_id", "file", "line", "reason"],
+        )
     return parsed.filter(F.col(job) == ln.KEPT)
 
 
@@ -218,22 +232,24 @@ def _bad_reason(job: str):
     return reason
 
 
-def heatmap_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def heatmap_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+        on_malformed: str = "quarantine") -> DataFrame:
     """The heat map job over raw log lines: bad lines quarantined with their
     reason, kept lines scored, cells written as key-value text."""
     run = run_folder(spark, "heatmap_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "heatmap")
+    kept = _log_lines_for(spark, data_dir, run, "heatmap", on_malformed)
     cells = materialize(hm.heatmap(kept), f"{run}/table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
     return cells
 
 
 def geo_heatmap_from_log_lines(spark: SparkSession, data_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None,
+        on_malformed: str = "quarantine") -> DataFrame:
     """The full flagship chain as run: raw log lines to heat map cells (written
     as key-value text) to coordinate CSV lines."""
     run = run_folder(spark, "geo_heatmap_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "heatmap")
+    kept = _log_lines_for(spark, data_dir, run, "heatmap", on_malformed)
     cells = materialize(hm.heatmap(kept), f"{run}/cells_table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
     usable = _locations_split(spark, data_dir, run)
@@ -243,11 +259,12 @@ def geo_heatmap_from_log_lines(spark: SparkSession, data_dir: str,
 
 
 def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None,
+        on_malformed: str = "quarantine") -> DataFrame:
     """The unique-devices job over raw log lines; sensor and signal are never
     checked, so lines with bad ones are kept."""
     run = run_folder(spark, "unique_devices_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "devices")
+    kept = _log_lines_for(spark, data_dir, run, "devices", on_malformed)
     devices = kept.select("device").distinct().select(
         "device", F.lit(config.OBSERVED).alias("status")
     )
@@ -256,22 +273,24 @@ def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
     return devices
 
 
-def stays_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stays_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+        on_malformed: str = "quarantine") -> DataFrame:
     """The stay job over raw log lines: one ``device<TAB>seconds`` line per
     stay under the project's running-duration rule."""
     run = run_folder(spark, "stays_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "stays")
+    kept = _log_lines_for(spark, data_dir, run, "stays", on_malformed)
     stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/table")
     write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
     return stays
 
 
 def stay_report_from_log_lines(spark: SparkSession, data_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None,
+        on_malformed: str = "quarantine") -> DataFrame:
     """The full stay chain as run: raw log lines to stay lines to the
     maximum and mean stay report."""
     run = run_folder(spark, "stay_report_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "stays")
+    kept = _log_lines_for(spark, data_dir, run, "stays", on_malformed)
     stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/stays_table")
     write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
     report = materialize(st.stay_report(st.stay_stats(stays)), f"{run}/report_table")
