@@ -49,7 +49,7 @@ def test_read_line_files_skips_hidden_files(spark, scratch_dir):
     os.makedirs(folder)
     with open(os.path.join(folder, "part-r-00000"), "w") as f:
         f.write("1,1435140000\t2\n2,1435140600\t1\n")
-    with open(os.path.join(folder, ".part-r-00000.crc"), "w") as f:
+    with open(os.path.join(folder, ".hidden-part"), "w") as f:
         f.write("made-up checksum text\n")
     with open(os.path.join(folder, "_SUCCESS"), "w") as f:
         f.write("")
@@ -57,4 +57,4 @@ def test_read_line_files_skips_hidden_files(spark, scratch_dir):
     assert sorted(r.line for r in visible.collect()) == ["1,1435140000\t2", "2,1435140600\t1"]
     assert {r.file for r in visible.collect()} == {"part-r-00000"}
     assert [p.rsplit("/", 1)[1] for p in list_files(spark, folder, include_hidden=True)] == [
-        ".part-r-00000.crc", "_SUCCESS", "part-r-00000"]
+        ".hidden-part", "_SUCCESS", "part-r-00000"]
