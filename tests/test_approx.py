@@ -114,3 +114,13 @@ def test_forecast_beats_baseline(spark, sf001, scratch_dir):
     assert out.filter(F.col("predicted") < 0).count() == 0
     metrics = json.loads(open(f"{scratch_dir}/fc/metrics").read())
     assert metrics["mae_model"] <= metrics["mae_baseline"]
+
+
+def test_co_presence_split_of_hot_cells_changes_nothing(spark, sf001):
+    from footfall.operators import heatmap as hm
+    from footfall.operators import occupancy as oc
+
+    assigned = hm.assignments(tables.sightings(spark, sf001))
+    plain = sorted(map(tuple, oc.co_presence_pairs(assigned).collect()))
+    split = sorted(map(tuple, oc.co_presence_pairs(assigned, split=4, hot_cell_rows=2).collect()))
+    assert plain == split and plain
