@@ -6,44 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import config
+from footfall.scratch import stored
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)``: each vertex of an undirected edge table labelled
     with the smallest vertex of its component.
 
-    Min-label propagation with pointer jumping: every round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels are checkpointed each round so the plan stays short; the
-    loop stops when no label changes (one count per round).
+    Alternating stars: every vertex links its larger neighbours to its smallest
+    one, then its smaller neighbours and itself likewise.  The number of links
+    never grows, and after a logarithmic number of rounds every component is a
+    star around its smallest vertex.  Runs until no link changes.  Edges with a
+    null end are left out; a vertex linked only with itself is its own component.
     """
-    spark = edges.sparkSession
-    config.checkpoint_dir(spark)
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).union(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
-        F.col("a").alias("v"), "label"
-    ).checkpoint(eager=True)
-    for _ in range(max_iter):
-        msgs = both.join(labels.withColumnRenamed("v", "a"), "a").groupBy("b").agg(
-            F.min("label").alias("m")
-        )
-        step = labels.join(msgs.withColumnRenamed("b", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        hop = labels.select(F.col("v").alias("label"), F.col("label").alias("l2"))
-        jumped = step.join(hop, "label", "left").select(
-            "v", F.least("label", F.coalesce("l2", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    loops = given.filter("u = v").select(F.col("u").alias("vertex"))
+    links = stored(
+        given.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
+        "links",
+    )
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    before = state(links)
+    while before[0]:
+        both = links.union(links.select("v", "u")).toDF("u", "v")
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(small.union(least).distinct(), "links")
+        after = state(links)
+        if after == before:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        before = after
+    stars = links.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    roots = links.select("v").union(loops.join(stars, "vertex", "left_anti")).distinct()
+    return stars.union(roots.select("v", "v"))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
