@@ -66,7 +66,9 @@ def line_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             share(SYMBOL[text], length), share(again, n_words, first, last),
             length / np.maximum(n_words, 1) / 10, np.log1p(length) / 10,
         ], axis=1)
-        yield np.searchsorted(starts, at[:-1], side="left"), rows, length
+        # Empty documents start where the next one does, and come first.
+        same = np.arange(len(at) - 1) - np.searchsorted(at[:-1], at[:-1])
+        yield np.searchsorted(starts, at[:-1]) + same, rows, length
 
 
 
