@@ -86,8 +86,8 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``(value, n_posted, class, signature)`` for the prefix of every class,
-    without values that one class has alone."""
+    """``(value, n_posted, place, class, signature)`` for the prefix of every class,
+    without values that one class has alone.  A class with any has one at PREFIX."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +104,8 @@ def _postings(classes: DataFrame) -> DataFrame:
     # Values of one class alone come first in the order, without being posted.
     place = F.row_number().over(mine.orderBy("n_posted", "value")) + COORDINATES - F.count("*").over(mine)
     prefix = values.join(shared, "value").withColumn("place", place).filter(F.col("place") <= PREFIX)
-    return prefix.join(classes.select("class", "signature"), "class").select("value", "n_posted", "class", "signature")
+    return prefix.join(classes.select("class", "signature"), "class").select(
+        "value", "n_posted", "place", "class", "signature")
 
 
 def _in_blocks(rows: DataFrame, n_blocks) -> DataFrame:
@@ -153,10 +154,10 @@ def _agreeing(rows: pa.Table) -> pa.Table:
     """Links between classes under the same value that agree on enough coordinates."""
     order, runs = _runs(*(np.array(rows[k]) for k in ("value", "i", "j")))
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)[order]
-    classes, run_end = np.array(rows["class"])[order], np.repeat(runs[1:], np.diff(runs))
-    # One group per class in this part, whatever the value it was met under.
-    _, node = np.unique(classes, return_inverse=True)
-    groups, left = Groups(int(node.max()) + 1), np.arange(len(order))
+    run_end = np.repeat(runs[1:], np.diff(runs))
+    # Known groups stay one here, whatever the value their classes met under.
+    names, node = np.unique(np.array(rows["known"])[order], return_inverse=True)
+    groups, left = Groups(len(names)), np.arange(len(order))
     for apart in range(1, int(np.diff(runs).max())):
         left = left[left + apart < run_end[left]]
         of = groups.flatten()
@@ -164,8 +165,25 @@ def _agreeing(rows: pa.Table) -> pa.Table:
         agree = (signatures[a] == signatures[a + apart]).sum(axis=1) >= MATCHES
         for x in a[agree].tolist():
             groups.join(int(node[x]), int(node[x + apart]))
-    name = np.unique(classes)
-    return _links(name, name[groups.flatten()])
+    return _links(names, names[groups.flatten()])
+
+
+def _met(posted: DataFrame) -> DataFrame:
+    """Links (a, b) between the ``known`` groups of classes that are similar."""
+    rows = _in_blocks(posted, F.ceil(F.col("n_posted") / BLOCK_CLASSES))
+    return in_parts(rows, parts(posted.count(), PART_ROWS), ["value", "i", "j"], _agreeing, "a long, b long")
+
+
+def _similar_classes(posted: DataFrame) -> DataFrame:
+    """``(class, group)`` of every class that is similar to another.
+
+    Classes first meet under one value each, the most common of their prefix.
+    That joins most of a large group, which then counts as one for the rest.
+    """
+    first = connected_components(_met(posted.filter(F.col("place") == PREFIX).withColumn("known", F.col("class"))), "a", "b")
+    joined = posted.join(first, F.col("class") == F.col("vertex"), "left").withColumn(
+        "known", F.coalesce("component", "class")).drop("vertex", "component")
+    return connected_components(first.toDF("a", "b").union(_met(joined)), "a", "b").toDF("class", "group")
 
 
 def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
@@ -218,11 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         "classes",
     )
     posted = stored(_postings(classes), "postings")
-    posted = _in_blocks(posted, F.ceil(F.col("n_posted") / BLOCK_CLASSES))
-    found = in_parts(posted, parts(posted.count(), PART_ROWS), ["value", "i", "j"], _agreeing, "a long, b long")
-    groups = connected_components(found, "a", "b").select(
-        F.col("vertex").alias("class"), F.col("component").alias("group"))
-    members = stored(groups.join(classes.select("class", "n", "least_id"), "class"), "groups")
+    members = stored(_similar_classes(posted).join(classes.select("class", "n", "least_id"), "class"), "groups")
     sizes = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("n_blocks"))
     members = members.join(sizes, "group").select("class", "group", "n_blocks", F.col("least_id").alias("of"))
