@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +30,17 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Between single spaces words are encoded alone, so each distinct one only once;
-# a text with other white space beside a space is encoded as a whole.
-BLANKS = re.compile(r"\s\s|^\s|\s$")
-# Words remembered by a worker before it starts anew, which bounds its memory.
+# Words that a worker remembers, which bounds its memory.
 REMEMBERED = 1_000_000
 
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit numbers."""
+    """Token ids as little-endian 32-bit numbers.
+
+    No token spans a single space between two words, so words are encoded once
+    and looked up from then on.  A text with other white space beside a space is
+    encoded as a whole.
+    """
 
     def __init__(self, folder: str):
         import tiktoken
@@ -46,26 +48,34 @@ class WordEncoder:
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self._opens_word = np.zeros(self._encoding.n_vocab, dtype=bool)
+        self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self._words: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self._encoding.encode(text, allowed_special="all"))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")
+
+    def _new_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of a space and each of ``words``, all encoded at once."""
+        ids = self._ids(" " + " ".join(words))
+        cuts = np.append(np.flatnonzero(self._opens_word[ids]), len(ids)) * 4
+        told, cuts = ids.tobytes(), cuts.tolist()
+        return {w: told[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
 
     def encode(self, text: str) -> bytes:
-        if BLANKS.search(text):
-            return self._ids(text)
         first, *words = text.split(" ")
-        known = self._words
-        try:
-            rest = b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self._ids(" " + w)
-            rest = b"".join([known[w] for w in words])
-        return self._ids(first) + rest
+        found = list(map(self._words.get, words))
+        if None in found:
+            new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
+            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+                return self._ids(text).tobytes()
+            ids = self._new_words(new)
+            found = [ids[w] if known is None else known for w, known in zip(words, found)]
+            if len(self._words) < REMEMBERED:
+                self._words.update(ids)
+        if words and (not first or first[-1].isspace()):
+            return self._ids(text).tobytes()
+        return self._ids(first).tobytes() + b"".join(found)
 
 
 def token_pieces(docs: DataFrame, vocabulary_dir: str, with_ids: bool = False, id_col: str = "doc_id",
