@@ -10,12 +10,15 @@ only.  Lines linked that way are one class, of which the first line stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import in_parts, parts, stored, table
+from footfall.llm.words import Prefixes, blocks, mixed, text_bytes
 from footfall.operators.graph import connected_components
 from footfall.operators.joins import join_dimension
 
@@ -77,23 +80,46 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
-def _segments(line: Column, length: Column, edits: int) -> Column:
-    """``(token, own)`` for each segment of a line (``own``) and each substring
-    that a segment of a line up to ``edits`` characters shorter could match."""
-    tokens = []
-    for shorter in range(edits + 1):
-        of = length - shorter
-        size = F.floor(of / (edits + 1)).cast("int")
-        longer = of % (edits + 1)
-        for i in range(edits + 1):
-            # The last segments take the characters that are left over.
-            extra = F.greatest(longer - (edits + 1 - i), F.lit(0)).cast("int")
-            start, span = size * i + extra + 1, size + (longer >= edits + 1 - i).cast("int")
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                tokens.append(F.struct(
-                    F.xxhash64(of, F.lit(i), F.substring(line, start + shift, span)).alias("token"),
-                    F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*tokens)
+def segments(texts: pa.Array, edits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
+    """``(first line, lines, tokens, own)`` for each segment of the lines
+    (``own``) and for each substring that could be a segment of a line up to
+    ``edits`` characters shorter.  A token stands for the characters, the
+    segment's number and the length of the line it belongs to."""
+    data, places = text_bytes(texts)
+    for first, last in blocks(places):
+        at = places[first:last + 1] - places[first]
+        text = data[places[first]:places[last]]
+        # Characters start at all bytes but those that continue one.
+        starts = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))
+        line = np.searchsorted(starts, at)
+        line, length = line[:-1], np.diff(line)
+        known = Prefixes(text)
+        for shorter in range(edits + 1):
+            of = length - shorter
+            size, longer = of // (edits + 1), of % (edits + 1)
+            for i in range(edits + 1):
+                # The last segments take the characters that are left over.
+                begin = line + size * i + np.maximum(longer - (edits + 1 - i), 0)
+                span = size + (longer >= edits + 1 - i)
+                name = (of * (edits + 1) + i).astype(np.uint64)
+                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                    fits = np.flatnonzero((begin + shift >= line) & (begin + shift + span <= line + length) & (of > edits))
+                    a = begin[fits] + shift
+                    tokens = mixed(known.hashes(starts[a], starts[a + span[fits]]) + name[fits])
+                    yield first, fits, tokens.view(np.int64), shorter == 0 and shift == 0
+
+
+def _tokens(lines: DataFrame, edits: int) -> DataFrame:
+    """``(token, line, own)`` for all segments of the lines (line, text)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = np.array(batch["line"])
+            for first, rows, tokens, own in segments(batch["text"], edits):
+                yield pa.record_batch({"token": pa.array(tokens), "line": pa.array(names[first + rows]),
+                                       "own": pa.array(np.full(len(rows), own))})
+
+    return lines.select("line", "text").mapInArrow(cut, "token long, line long, own boolean")
 
 
 def _lines(docs: DataFrame, least: int) -> DataFrame:
@@ -133,8 +159,7 @@ def _similar(rows: pa.Table, edits: int) -> pa.Table:
 def line_classes(lines: DataFrame, edits: int) -> DataFrame:
     """``(line, class)`` for the lines (line, text) that are within ``edits`` of
     another, directly or through others."""
-    length = F.length("text")
-    tokens = lines.select("line", F.explode(_segments(F.col("text"), length, edits)).alias("t")).select("line", "t.*")
+    tokens = _tokens(lines, edits)
     shared = stored(
         tokens.groupBy("token").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("any_own"))
         .filter("a != b and any_own").select(F.col("token").alias("shared")),
@@ -156,7 +181,7 @@ def line_classes(lines: DataFrame, edits: int) -> DataFrame:
             "token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "line", "text"),
         "line-candidates",
     )
-    n = parts(rows.agg(F.sum(length)).first()[0] or 0, PART_CHARACTERS)
+    n = parts(rows.agg(F.sum(F.length("text"))).first()[0] or 0, PART_CHARACTERS)
     links = in_parts(rows, n, ["token", "i", "j"], lambda t: _similar(t, edits), "a long, b long")
     return connected_components(links, "a", "b").select(
         F.col("vertex").alias("line"), F.col("component").alias("class"))
