@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall import config
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float) -> DataFrame:
     """HyperLogLog++ distinct count of ``col`` per ``keys`` (``est_devices``)."""
@@ -34,48 +27,19 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: list[float],
     )
 
 
-_CANDIDATES = "item string, n bigint, is_total boolean"
-
-
-def _local_heavy(error_share: float):
-    def run(batches):
-        counts = None
-        total = 0
-        for batch in batches:
-            values = batch.column(0)
-            total += len(values)
-            vc = pd.Series(values.value_counts().field("counts").to_numpy(),
-                           index=values.value_counts().field("values").to_pylist())
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        items, ns = [], []
-        if counts is not None and total:
-            kept = counts[counts > error_share * total]
-            items, ns = list(kept.index), [int(x) for x in kept.to_numpy()]
-        yield pa.RecordBatch.from_pydict(
-            {"item": items + [None], "n": ns + [total], "is_total": [False] * len(items) + [True]},
-            schema=pa.schema([("item", pa.string()), ("n", pa.int64()), ("is_total", pa.bool_())]),
-        )
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01,
                   error_share: float = 0.001) -> DataFrame:
-    """Items holding at least ``share`` of the rows, found in one pass.
+    """``(<col>, est_rows)``: items holding at least ``share`` of the rows, found
+    in one pass by a sketch of frequent items.
 
-    Each partition counts its items exactly and keeps only those above
-    ``error_share`` of its own rows (at most ``1 / error_share`` of them), plus
-    its row count.  Summing the kept counts undercounts an item by at most
-    ``error_share`` of all rows, so every item with ``share`` is reported,
-    none below ``share - 2 * error_share``, and ``est_rows`` is within
-    ``error_share`` of the truth.  Only the small candidate table is shuffled.
+    The sketch tracks so many items that a count is off by less than
+    ``error_share`` of all rows: every item with ``share`` is reported, and none
+    below ``share - 2 * error_share``.
     """
-    config.checkpoint_dir(df.sparkSession)
-    cand = df.select(F.col(col).alias("item")).mapInArrow(
-        _local_heavy(error_share), _CANDIDATES
-    ).checkpoint(eager=True)
-    total = cand.filter("is_total").agg(F.sum("n")).first()[0] or 0
-    est = cand.filter(~F.col("is_total")).groupBy("item").agg(F.sum("n").alias("est_rows"))
-    return est.filter(F.col("est_rows") >= F.lit((share - error_share) * total)).select(
-        F.col("item").alias(col), F.col("est_rows").cast("bigint")
-    )
+    tracked = math.ceil(4 / error_share)
+    most = math.ceil(1 / (share - error_share))
+    found = df.agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("_top"), F.count(col).alias("_rows"))
+    return found.select("_rows", F.explode("_top").alias("_t")).filter(
+        F.col("_t.count") >= (share - error_share) * F.col("_rows")
+    ).select(F.col("_t.item").alias(col), F.col("_t.count").alias("est_rows"))

@@ -47,15 +47,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, doublings: int = 8) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``(node, rank)``: PageRank of a weighted directed graph.
 
     With ``W`` the out-weight-normalised matrix (rows of nodes without out
     edges are zero), the teleport and dangling terms add the same amount to
     every node, so the ranks are proportional to ``1' (I - dW)^-1``.  That sum
     of powers is built by repeated squaring, ``sum_{k<2^m} (dW)^k =
-    prod_j (I + (dW)^(2^j))``; ``doublings`` steps cover ``2^doublings``
-    powers.  Each step is a join and an aggregate over the sparse matrix,
+    prod_j (I + (dW)^(2^j))``, until the powers left weigh less than
+    ``tolerance``.  Each step is a join and an aggregate over the sparse matrix,
     checkpointed to keep plans short.
     """
     spark = edges.sparkSession
@@ -66,7 +66,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     nodes = e.select(F.col("i").alias("n")).union(e.select(F.col("j").alias("n"))).distinct()
     v = nodes.select(F.col("n").alias("i"), F.lit(1.0).alias("x")).checkpoint(eager=True)
     coef = damping
-    for _ in range(doublings):
+    while coef > tolerance:
         vm = (
             v.withColumnRenamed("x", "vx").join(m, "i")
             .groupBy("j").agg(F.sum(F.col("vx") * F.col("x")).alias("add"))

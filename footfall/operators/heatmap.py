@@ -44,7 +44,7 @@ def strongest_sensor(scores: DataFrame, fallback: int = config.FALLBACK_SENSOR)
     scores picks the highest score and, on a tie, the lowest sensor."""
     eligible = (F.col("score") > 0) & ~F.isnan("score")
     best = F.max(
-        F.when(eligible, F.struct(F.col("score"), (-F.col("sensor_id")).alias("neg_sensor")))
+        F.when(eligible, F.struct(F.col("score"), (-F.col("sensor_id").cast("bigint")).alias("neg_sensor")))
     )
     return (
         scores.groupBy("bucket_start", "device")
@@ -64,13 +64,6 @@ def cell_counts(assignments: DataFrame) -> DataFrame:
     )
 
 
-def sum_cell_counts(cells: DataFrame) -> DataFrame:
-    """Merge partial heat maps: sum ``n_devices`` per (sensor_id, bucket_start)."""
-    return cells.groupBy("sensor_id", "bucket_start").agg(
-        F.sum("n_devices").cast("bigint").alias("n_devices")
-    )
-
-
 def assignments(sightings: DataFrame, start: int = config.PERIOD_START,
                 stop: int = config.PERIOD_STOP, width_s: int = config.BUCKET_S) -> DataFrame:
     """Strongest-sensor assignments from raw sightings (null-field rows and

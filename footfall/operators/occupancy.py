@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall import config
 from footfall.operators.sightings import day_of, non_null, presence
+from footfall.scratch import stored
 
 
 def daily_unique_devices(sightings: DataFrame) -> DataFrame:
@@ -189,42 +190,29 @@ def stay_length_histogram(stays: DataFrame, width_s: int = config.BUCKET_S) -> D
     )
 
 
-def co_presence_pairs(assignments: DataFrame, min_buckets: int = 3, split: int = 16,
-                      hot_cell_rows: int = 50_000) -> DataFrame:
+def co_presence_pairs(assignments: DataFrame, min_buckets: int = 3,
+                      block_devices: int = 2048) -> DataFrame:
     """Unordered device pairs assigned to the same non-zero sensor in the same
     bucket in at least ``min_buckets`` buckets.
 
     Only devices with at least ``min_buckets`` non-zero assignments can be in
     such a pair, so others are pruned before the self-join on the cell
-    (sensor, bucket).  A cell with more than ``hot_cell_rows`` devices is
-    split into ``split`` blocks by a hash of the device; the join key adds
-    the pair of blocks, so the cell's pairs spread over ``split**2`` tasks
-    instead of one.  Hot cells are few (at most rows / ``hot_cell_rows``), so
-    their list is broadcast.  Every pair is still produced exactly once.
+    (sensor, bucket).  A cell's devices are dealt into blocks of about
+    ``block_devices`` by hash, and every two blocks are joined under a key of
+    their own, so no task gets more pairs than two blocks make.  Every pair is
+    produced exactly once.
     """
-    real = assignments.filter(F.col("sensor_id") != config.FALLBACK_SENSOR).select(
-        "device", "sensor_id", "bucket_start"
-    )
-    active = real.groupBy("device").agg(F.count(F.lit(1)).alias("_n")).filter(
-        F.col("_n") >= min_buckets
-    )
+    cell = ["sensor_id", "bucket_start"]
+    real = stored(
+        assignments.filter(F.col("sensor_id") != config.FALLBACK_SENSOR).select("device", *cell), "assignments")
+    active = real.groupBy("device").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_buckets)
     cand = real.join(active.select("device"), "device", "left_semi")
-    hot = (
-        cand.groupBy("sensor_id", "bucket_start").agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > hot_cell_rows)
-        .select("sensor_id", "bucket_start", F.lit(True).alias("_hot"))
-    )
-    tagged = cand.join(F.broadcast(hot), ["sensor_id", "bucket_start"], "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    block = F.when(is_hot, F.pmod(F.xxhash64("device"), F.lit(split))).otherwise(F.lit(0))
-    fan = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(split - 1))).otherwise(F.array(F.lit(0))))
-    a = tagged.select(F.col("device").alias("device_a"), "sensor_id", "bucket_start",
-                      block.cast("int").alias("_ba"), fan.alias("_bb"))
-    b = tagged.select(F.col("device").alias("device_b"), "sensor_id", "bucket_start",
-                      fan.alias("_ba"), block.cast("int").alias("_bb"))
-    pairs = a.join(b, ["sensor_id", "bucket_start", "_ba", "_bb"]).filter(
-        F.col("device_a") < F.col("device_b")
-    )
+    sizes = real.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / block_devices).alias("_blocks"))
+    dealt = cand.join(sizes, cell).withColumn("_own", F.pmod(F.xxhash64("device"), F.col("_blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+    a = dealt.select(F.col("device").alias("device_a"), *cell, F.col("_own").alias("_ba"), every.alias("_bb"))
+    b = dealt.select(F.col("device").alias("device_b"), *cell, every.alias("_ba"), F.col("_own").alias("_bb"))
+    pairs = a.join(b, [*cell, "_ba", "_bb"]).filter(F.col("device_a") < F.col("device_b"))
     return (
         pairs.groupBy("device_a", "device_b")
         .agg(F.count(F.lit(1)).alias("n_buckets"))

@@ -3,10 +3,10 @@ heat map job.
 
 Stores are Parquet folders on a shared file system:
 
-* heat map store: ``scores`` and ``cells``, both partitioned by
-  ``bucket_start``.  A batch of new rows rescoring a bucket replaces exactly
-  the partitions of the buckets it touches (dynamic partition overwrite);
-  untouched buckets are never rewritten.
+* heat map store: ``scores`` of each batch and bucket, and the ``cells`` of all
+  batches by bucket.  A merge writes its batch's scores and replaces the cells
+  of exactly the buckets they touch (dynamic partition overwrite).  Merging a
+  batch again, or after a stop midway, puts the same files in the same place.
 * stay store: ``stays`` and ``touched`` partitioned by ``version``.  A merge
   writes new stays only for the devices its batch touches; the current table
   takes, per device, the stays of the latest version that touched it.
@@ -15,6 +15,7 @@ Stores are Parquet folders on a shared file system:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,48 +25,44 @@ from footfall import config
 from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.sightings import device_times, presence, readings
+from footfall.scratch import stored
 from footfall.sources import tables
 from footfall.sources.sinks import path_exists, rename_path, require_absent
 
 # --------------------------------------------------------------- heat map store
 
 
-def _dynamic(writer):
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket_start")
+SCORES = "device string, sensor_id int, score double, n_readings bigint, batch string, bucket_start bigint"
+CELLS = "sensor_id int, n_devices bigint, bucket_start bigint"
 
 
-def heatmap_store_create(spark: SparkSession, store: str, sightings: DataFrame) -> None:
-    """Create a heat map store from a first batch of sightings."""
+def _replace(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows for; each
+    partition is written by one task, as one file."""
+    df.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partitions).parquet(path)
+
+
+def heatmap_store_create(spark: SparkSession, store: str, sightings: DataFrame, batch: str = "first") -> None:
+    """Create a heat map store from a first batch of sightings, which may have
+    no row in the period."""
     require_absent(spark, store)
-    hm.sensor_scores(readings(sightings)).write.partitionBy("bucket_start").parquet(f"{store}/scores")
-    scores = spark.read.parquet(f"{store}/scores")
-    hm.cell_counts(hm.strongest_sensor(scores)).write.partitionBy("bucket_start").parquet(
-        f"{store}/cells"
-    )
+    heatmap_store_merge(spark, store, sightings, batch)
 
 
-def heatmap_store_merge(spark: SparkSession, store: str, sightings: DataFrame) -> list[int]:
-    """Merge new sightings: rescore only the buckets they touch and replace
-    those buckets' partitions.  Returns the touched buckets."""
-    config.checkpoint_dir(spark)
-    new = hm.sensor_scores(readings(sightings)).checkpoint(eager=True)
+def heatmap_store_merge(spark: SparkSession, store: str, sightings: DataFrame, batch: str) -> None:
+    """Merge the new sightings of ``batch``: score them, and count again the
+    buckets that they touch.  A batch that was merged before changes nothing."""
+    new = stored(hm.sensor_scores(readings(sightings)).withColumn("batch", F.lit(batch)), "batch-scores")
+    _replace(new, f"{store}/scores", "batch", "bucket_start")
     touched = new.select("bucket_start").distinct()
-    stored = spark.read.parquet(f"{store}/scores").join(touched, "bucket_start", "left_semi")
-    merged = (
-        stored.select(*new.columns).unionByName(new)
-        .groupBy("bucket_start", "device", "sensor_id")
-        .agg(F.sum("score").alias("score"), F.sum("n_readings").alias("n_readings"))
-        .checkpoint(eager=True)
-    )
-    cells = hm.cell_counts(hm.strongest_sensor(merged)).checkpoint(eager=True)
-    _dynamic(merged.write).parquet(f"{store}/scores")
-    _dynamic(cells.write).parquet(f"{store}/cells")
-    return sorted(r[0] for r in touched.collect())
+    scores = spark.read.schema(SCORES).parquet(f"{store}/scores").join(touched, "bucket_start", "left_semi")
+    merged = scores.groupBy("bucket_start", "device", "sensor_id").agg(F.sum("score").alias("score"))
+    _replace(hm.cell_counts(hm.strongest_sensor(merged)), f"{store}/cells", "bucket_start")
 
 
 def heatmap_store_cells(spark: SparkSession, store: str) -> DataFrame:
-    cells = spark.read.parquet(f"{store}/cells")
-    return cells.select("sensor_id", F.col("bucket_start").cast("bigint"), "n_devices")
+    return spark.read.schema(CELLS).parquet(f"{store}/cells").select("sensor_id", "bucket_start", "n_devices")
 
 
 # --------------------------------------------------------------- stay store
@@ -85,11 +82,11 @@ def _next_version(spark: SparkSession, store: str) -> int:
 
 
 def _write_version(stays: DataFrame, devices: DataFrame, store: str, version: int) -> None:
+    """Write a version whole.  It counts once its devices are there, so a stop in
+    between leaves it unused, and the next merge replaces it."""
     v = F.lit(version).cast("int").alias("version")
-    stays.select("device", "start_ts", "end_ts", "duration_s", v).write.mode("append").partitionBy(
-        "version"
-    ).parquet(f"{store}/stays")
-    devices.select("device", v).write.mode("append").partitionBy("version").parquet(f"{store}/touched")
+    _replace(stays.select("device", "start_ts", "end_ts", "duration_s", v), f"{store}/stays", "version")
+    _replace(devices.select("device", v), f"{store}/touched", "version")
 
 
 def stays_store_create(spark: SparkSession, store: str, sightings: DataFrame) -> None:
@@ -150,10 +147,10 @@ def devices_store_create(spark: SparkSession, store: str, sightings: DataFrame)
 def devices_store_merge(spark: SparkSession, store: str, sightings: DataFrame, batch: int) -> DataFrame:
     """Insert the batch's devices not yet listed; rerunning inserts nothing."""
     config.checkpoint_dir(spark)
-    stored = spark.read.parquet(store).select("device")
+    listed = spark.read.parquet(store).select("device")
     new = (
         presence(sightings).select("device").distinct()
-        .join(stored, "device", "left_anti")
+        .join(listed, "device", "left_anti")
         .select("device", F.lit(config.OBSERVED).alias("status"), F.lit(batch).alias("first_batch"))
         .checkpoint(eager=True)
     )
@@ -190,18 +187,17 @@ def _committed(spark: SparkSession, chunk_dir: str) -> str | None:
     return None
 
 
-def heatmap_restartable(spark: SparkSession, data_dir: str, out_dir: str, n_chunks: int = 12,
-                        max_chunks: int | None = None) -> DataFrame | None:
+def heatmap_restartable(spark: SparkSession, data_dir: str, out_dir: str, n_chunks: int = 12) -> DataFrame:
     """The heat map job, safe to stop at any moment and run again.
 
     The period is cut into ``n_chunks`` ranges of whole buckets.  Each range
     is one Spark job writing to its own new attempt folder under
-    ``<out_dir>._work``; a chunk counts as done once an attempt has its
-    ``_SUCCESS`` marker, so a rerun skips committed chunks and redoes the
-    rest.  When every chunk is done the cells are written to a staging folder
-    and published under ``out_dir`` by one rename.  A rerun on a published
-    output returns it unchanged.  ``max_chunks`` bounds the chunks computed
-    in this call (returns None while work remains).
+    ``<out_dir>._work``, in a folder named by the range's first and last second.
+    It counts as done once an attempt has its ``_SUCCESS`` marker, so a rerun,
+    with the same or another ``n_chunks``, takes over exactly the ranges that
+    are its own and computes the rest.  Then the cells are written to a staging
+    folder and published under ``out_dir`` by one rename.  A rerun on a
+    published output returns it unchanged.
     """
     out_dir = out_dir.rstrip("/")
     if path_exists(spark, f"{out_dir}/_SUCCESS"):
@@ -209,17 +205,12 @@ def heatmap_restartable(spark: SparkSession, data_dir: str, out_dir: str, n_chun
     work = f"{out_dir}._work"
     src = tables.sightings(spark, data_dir)
     done = []
-    ran = 0
-    for i, (lo, hi) in enumerate(_chunk_bounds(config.PERIOD_START, config.PERIOD_STOP, n_chunks,
-                                               config.BUCKET_S)):
-        chunk_dir = f"{work}/chunk-{i:04d}"
+    for lo, hi in _chunk_bounds(config.PERIOD_START, config.PERIOD_STOP, n_chunks, config.BUCKET_S):
+        chunk_dir = f"{work}/from-{lo}-to-{hi}"
         attempt = _committed(spark, chunk_dir)
         if attempt is None:
-            if max_chunks is not None and ran >= max_chunks:
-                return None
             attempt = f"{chunk_dir}/attempt-{uuid.uuid4().hex[:12]}"
             hm.heatmap(src, lo, hi).write.parquet(attempt)
-            ran += 1
         done.append(attempt)
     staging = f"{work}/publish-{uuid.uuid4().hex[:12]}"
     spark.read.parquet(*done).write.parquet(staging)
@@ -227,7 +218,17 @@ def heatmap_restartable(spark: SparkSession, data_dir: str, out_dir: str, n_chun
     return spark.read.parquet(out_dir)
 
 
+def _input_name(spark: SparkSession, path: str) -> str:
+    """A name for the table at ``path`` as it is now: another after a change."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    status = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at)
+    told = f"{status.getPath()}|{status.getModificationTime()}|{status.getLen()}"
+    return hashlib.sha256(told.encode()).hexdigest()[:16]
+
+
 def heatmap_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the restartable heat map to completion under a run folder."""
-    out = out_dir or f"{config.new_run_dir(spark, 'heatmap_restart')}/cells"
-    return heatmap_restartable(spark, data_dir, out)
+    """Run the restartable heat map to completion.  Without ``out_dir`` its folder
+    follows from the input, so the same call resumes a run that was stopped."""
+    own = f"{config.output_root(spark)}/heatmap_restart/{_input_name(spark, f'{data_dir}/sightings.parquet')}"
+    return heatmap_restartable(spark, data_dir, out_dir or f"{own}/cells")

@@ -31,7 +31,9 @@ def heatmap_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     to ``<run>/metrics``."""
     run = run_folder(spark, "heatmap_job", out_dir)
     obs = Observation("heatmap_input")
-    src = tables.sightings(spark, data_dir).observe(
+    # In the period or without a time: pushed into the scan, unlike what follows.
+    in_period = F.col("ts").between(config.PERIOD_START, config.PERIOD_STOP) | F.col("ts").isNull()
+    src = tables.sightings(spark, data_dir).filter(in_period).observe(
         obs,
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(null_field_flag("sensor_id", "ts", "device", "rssi")).alias("n_null_field"),

@@ -99,7 +99,8 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
     parts, or a number is not a sign and ASCII digits within range.
     """
     f = split_fields(F.col("line"), "\t")
-    k = split_fields(field(f, 0), ",")
+    # A trailing comma makes a third, empty part, so such a key is bad.
+    k = F.split(field(f, 0), ",", -1)
     typed = lines.select(
         "line_id",
         "file",

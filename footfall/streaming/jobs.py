@@ -57,7 +57,7 @@ def heatmap_stream(stream: DataFrame) -> DataFrame:
     )
     eligible = (F.col("score") > 0) & ~F.isnan("score")
     best = scores.groupBy(F.window(F.col("window"), WINDOW).alias("window"), "device").agg(
-        F.max(F.when(eligible, F.struct(F.col("score"), (-F.col("sensor_id")).alias("neg")))).alias("b")
+        F.max(F.when(eligible, F.struct(F.col("score"), (-F.col("sensor_id").cast("bigint")).alias("neg")))).alias("b")
     )
     assigned = best.select(
         "window", F.coalesce(-F.col("b.neg"), F.lit(config.FALLBACK_SENSOR)).cast("int").alias("sensor_id")
@@ -89,8 +89,11 @@ def unique_devices_stream(stream: DataFrame) -> DataFrame:
 
 
 def documented_stays_stream(stream: DataFrame) -> DataFrame:
-    """Stays (gaps of at most an hour) emitted when their session closes."""
-    ev = _event_stream(stream, ["device"])
+    """Stays (gaps of at most an hour) emitted when their session closes.
+
+    A row behind the watermark could fall next to a stay already emitted, which
+    would then appear in two parts; dropping duplicates leaves such rows out."""
+    ev = _event_stream(stream, ["device"]).dropDuplicates(["device", "event_time"])
     sessions = ev.groupBy("device", F.session_window("event_time", f"{config.STAY_GAP_S} seconds")).agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
     )
@@ -134,9 +137,13 @@ def _walk_stays(key, batches, state):
             else:
                 d += g
         last = t
-    state.update((d, last, stay_no, pending))
-    if pending:
-        state.setTimeoutTimestamp((max(pending) + 1) * 1000)
+    if state.getCurrentWatermarkMs() // 1000 > config.PERIOD_STOP:
+        # No later row of the period can arrive: the device is done.
+        if state.exists:
+            state.remove()
+    else:
+        state.update((d, last, stay_no, pending))
+        state.setTimeoutTimestamp((max(pending, default=config.PERIOD_STOP) + 1) * 1000)
     yield pd.DataFrame(out, columns=["device", "stay_no", "duration_s"])
 
 

@@ -122,5 +122,5 @@ def test_co_presence_split_of_hot_cells_changes_nothing(spark, sf001):
 
     assigned = hm.assignments(tables.sightings(spark, sf001))
     plain = sorted(map(tuple, oc.co_presence_pairs(assigned).collect()))
-    split = sorted(map(tuple, oc.co_presence_pairs(assigned, split=4, hot_cell_rows=2).collect()))
+    split = sorted(map(tuple, oc.co_presence_pairs(assigned, block_devices=3).collect()))
     assert plain == split and plain
