@@ -243,13 +243,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for block in shingle_sets(batch["text"], width) for s in block]
-            # An id may have other texts too.
-            right = np.flatnonzero([len(s) > 0 and class_of(s) == c for s, c in zip(sets, batch["class"].to_pylist())])
-            yield pa.record_batch({
-                **{k: batch[k].take(pa.array(right)) for k in ("class", "group", "n_blocks")},
-                "shingles": pa.array([sets[i].tobytes() for i in right], pa.binary()),
-            })
+            done = 0
+            for sets in shingle_sets(batch["text"], width):
+                rows = batch.slice(done, len(sets))
+                done += len(sets)
+                # An id may have other texts too.
+                right = [i for i, c in enumerate(rows["class"].to_pylist()) if len(sets[i]) and class_of(sets[i]) == c]
+                yield pa.record_batch({
+                    **{k: rows[k].take(pa.array(right, pa.int64())) for k in ("class", "group", "n_blocks")},
+                    "shingles": pa.array([sets[i].tobytes() for i in right], pa.binary()),
+                })
 
     texts = join_dimension(docs, members, F.col("doc_id") == F.col("of")).select("class", "group", "n_blocks", "text")
     sets = texts.mapInArrow(with_sets, "class long, group long, n_blocks long, shingles binary")

@@ -31,7 +31,7 @@ SPECIAL = {"<|endoftext|>": 50256}
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words that a worker remembers, which bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordEncoder:
