@@ -106,9 +106,11 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best of all its partial results."""
-    flat = F.array_distinct(F.flatten(F.collect_list("hits")))
-    ordered = F.array_sort(F.transform(flat, lambda h: F.struct(-h["score"], h["vec_id"], h["score"])))
-    return found.groupBy("query_id").agg(F.slice(ordered, 1, k).alias("hits"))
+    ordered = F.array_sort(F.transform(
+        F.flatten(F.collect_list("hits")), lambda h: F.struct(-h["score"], h["vec_id"], h["score"])))
+    # Several tables may find the same vector; equal hits are neighbours by now.
+    new = F.filter("hits", lambda h, i: ~h.eqNullSafe(F.get("hits", i - 1)))
+    return found.groupBy("query_id").agg(ordered.alias("hits")).select("query_id", F.slice(new, 1, k).alias("hits"))
 
 
 def _probes_needed(rows: DataFrame, queries: DataFrame, rotations: Rotations, k: int, recall: float) -> int:
