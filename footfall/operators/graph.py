@@ -20,11 +20,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     null end are left out; a vertex linked only with itself is its own component.
     """
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    # Stored with its loops, so that whatever finds the edges runs once.
+    given = stored(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
     loops = given.filter("u = v").select(F.col("u").alias("vertex"))
-    links = stored(
-        given.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
-        "links",
-    )
+    links = given.filter("u != v")
 
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
