@@ -128,9 +128,19 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     return cut.filter(F.length("text") >= least).withColumn("line", F.xxhash64("text"))
 
 
+def letter_counts(texts: list[str]) -> np.ndarray:
+    """How often each text has characters of each of 32 kinds.  One edit changes
+    a row by at most 2 in all, so rows that differ by more need no closer look.
+    Counts may wrap in very long texts, which only makes rows look closer."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return np.bincount(owner * 32 + codes % 32, minlength=32 * len(texts)).astype(np.int16).reshape(-1, 32)
+
+
 def _similar(rows: pa.Table, edits: int) -> pa.Table:
     """Links between lines that meet under a token, one per line at most."""
-    names, node = np.unique(np.array(rows["line"]), return_inverse=True)
+    names, seen, node = np.unique(np.array(rows["line"]), return_index=True, return_inverse=True)
+    letters = letter_counts(rows["text"].take(pa.array(seen)).to_pylist())
     order = np.lexsort([np.array(rows[k]) for k in ("token", "i", "j")])
     keys = np.stack([np.array(rows[k])[order] for k in ("token", "i", "j")], axis=1)
     new = np.append(np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))), len(order))
@@ -147,7 +157,9 @@ def _similar(rows: pa.Table, edits: int) -> pa.Table:
         left = left[left + apart < run_end[left]]
         while (group != group[group]).any():
             group[:] = group[group]
-        for x in left[group[node[left]] != group[node[left + apart]]].tolist():
+        pairs = left[group[node[left]] != group[node[left + apart]]]
+        differ = np.abs(letters[node[pairs]] - letters[node[pairs + apart]]).sum(axis=1)
+        for x in pairs[differ <= 2 * edits].tolist():
             a, b = first(int(node[x])), first(int(node[x + apart]))
             if a != b and within_edits(text[x], text[x + apart], edits):
                 group[max(a, b)] = min(a, b)

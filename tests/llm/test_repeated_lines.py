@@ -1,7 +1,7 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm.repeated_lines import within_edits, without_repeated_lines
+from footfall.llm.repeated_lines import letter_counts, within_edits, without_repeated_lines
 
 SHORT = st.text("ab", max_size=9)
 
@@ -15,6 +15,8 @@ def test_distance_equals_the_full_table(a, b, limit):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
         row = new
     assert within_edits(a, b, limit) == (row[-1] <= limit)
+    x, y = letter_counts([a, b])
+    assert abs(x - y).sum() <= 2 * row[-1]
 
 
 LINE = "This line is long enough to be judged: {} of {}."
