@@ -24,6 +24,23 @@ def quarantine(df: DataFrame, path: str, columns: list[str]) -> None:
     df.select(*columns).write.mode("errorifexists").parquet(path)
 
 
+ON_MALFORMED = ("drop", "fail")
+
+
+def set_aside(bad: DataFrame, path: str, columns: list[str], on_malformed: str = "drop") -> None:
+    """Deal with the rows a job cannot use, before it writes anything else:
+    ``drop`` leaves them to a quarantine table at ``path``, ``fail`` ends the job
+    if there are any."""
+    if on_malformed not in ON_MALFORMED:
+        raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
+    if on_malformed == "drop":
+        quarantine(bad, path, columns)
+        return
+    n, first = bad.agg(F.count(F.lit(1)), F.min(F.struct(*columns))).first()
+    if n:
+        raise ValueError(f"{n} malformed rows, such as {first.asDict()}")
+
+
 def write_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
     """Write a small metrics record (one JSON line) next to a job's output,
     straight through the Hadoop file system (no Spark job for one line)."""

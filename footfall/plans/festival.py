@@ -19,6 +19,7 @@ from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.sightings import device_times, unique_devices
 from footfall.plans.common import materialize
+from footfall.plans.jobs import counted_heatmap, usable_locations
 from footfall.sources import tables
 from footfall.sources.sinks import require_absent, write_csv_lines, write_key_value
 
@@ -31,9 +32,9 @@ def run_batch(spark: SparkSession, sightings_path: str, locations_path: str, out
     sightings = spark.read.schema(tables.SIGHTINGS).parquet(sightings_path)
     locations = spark.read.schema(tables.SENSOR_LOCATIONS).parquet(locations_path)
     tmp = f"{out_root}/_tables"
-    cells = materialize(hm.heatmap(sightings), f"{tmp}/cells")
+    cells = counted_heatmap(sightings, f"{tmp}/cells", f"{tmp}/metrics")
     write_key_value(cells, ["sensor_id", "bucket_start"], "n_devices", f"{out_root}/cells")
-    geo = materialize(hm.attach_locations(cells, locations), f"{tmp}/geo")
+    geo = materialize(hm.attach_locations(cells, usable_locations(locations, tmp)), f"{tmp}/geo")
     write_csv_lines(geo, ["latitude", "longitude", "bucket_start", "n_devices"], f"{out_root}/geo")
     devices = materialize(unique_devices(sightings), f"{tmp}/devices")
     write_key_value(devices, ["device"], "status", f"{out_root}/devices")

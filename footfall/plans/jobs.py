@@ -14,9 +14,10 @@ from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.joins import join_dimension
 from footfall.operators.sightings import device_times, distinct_sightings, unique_devices
-from footfall.plans.common import materialize, null_field_flag, quarantine, run_folder, write_metrics
+from footfall.plans.common import materialize, null_field_flag, quarantine, run_folder, set_aside, write_metrics
 from footfall.sources import lines as ln
 from footfall.sources import tables
+from footfall.sources.files import read_line_files
 from footfall.sources.sinks import write_csv_lines, write_key_value
 
 CELL_KEYS = ["sensor_id", "bucket_start"]
@@ -30,17 +31,24 @@ def heatmap_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lines to ``<run>/cells`` and the count of rows left out for a null field
     to ``<run>/metrics``."""
     run = run_folder(spark, "heatmap_job", out_dir)
+    cells = counted_heatmap(tables.sightings(spark, data_dir), f"{run}/table", f"{run}/metrics")
+    write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
+    return cells
+
+
+def counted_heatmap(sightings: DataFrame, table: str, metrics: str) -> DataFrame:
+    """Heat map cells, written to ``table``, and to ``metrics`` the counts of
+    rows read and of those left out for a null field."""
     obs = Observation("heatmap_input")
     # In the period or without a time: pushed into the scan, unlike what follows.
     in_period = F.col("ts").between(config.PERIOD_START, config.PERIOD_STOP) | F.col("ts").isNull()
-    src = tables.sightings(spark, data_dir).filter(in_period).observe(
+    src = sightings.filter(in_period).observe(
         obs,
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(null_field_flag("sensor_id", "ts", "device", "rssi")).alias("n_null_field"),
     )
-    cells = materialize(hm.heatmap(src), f"{run}/table")
-    write_metrics(spark, f"{run}/metrics", {k: int(v or 0) for k, v in obs.get.items()})
-    write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
+    cells = materialize(hm.heatmap(src), table)
+    write_metrics(sightings.sparkSession, metrics, {k: int(v or 0) for k, v in obs.get.items()})
     return cells
 
 
@@ -63,14 +71,15 @@ def strongest_sensor_job(spark: SparkSession, data_dir: str,
     return assigned
 
 
-def merge_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     on_malformed: str = "drop") -> DataFrame:
     """Second heat map phase: sum partial counts of earlier output files per
     key text.  Hidden and marker files are skipped; unparsable lines are
     quarantined with their line_id and file."""
     run = run_folder(spark, "merge_cell_files", out_dir)
     parsed = ln.parse_cell_lines(ln.visible_files(tables.cell_lines(spark, data_dir)))
-    quarantine(parsed.filter(F.col("merge_status") == ln.BAD), f"{run}/quarantine",
-               ["line_id", "file", "line"])
+    set_aside(parsed.filter(F.col("merge_status") == ln.BAD), f"{run}/quarantine",
+              ["line_id", "file", "line"], on_malformed)
     merged = (
         parsed.filter(F.col("merge_status") == ln.KEPT)
         .groupBy("sensor", "bucket")
@@ -81,13 +90,14 @@ def merge_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return merged
 
 
-def read_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    on_malformed: str = "drop") -> DataFrame:
     """Typed cell rows ``(line_id, sensor_id, bucket_start, n_devices)`` from
     heat map output lines; bad lines go to the quarantine."""
     run = run_folder(spark, "read_cell_files", out_dir)
     parsed = ln.parse_cell_lines(ln.visible_files(tables.cell_lines(spark, data_dir)))
-    quarantine(parsed.filter(F.col("status") == ln.BAD), f"{run}/quarantine",
-               ["line_id", "file", "line"])
+    set_aside(parsed.filter(F.col("status") == ln.BAD), f"{run}/quarantine",
+              ["line_id", "file", "line"], on_malformed)
     return parsed.filter(F.col("status") == ln.KEPT).select(
         "line_id", "sensor_id", "bucket_start", F.col("count").alias("n_devices")
     )
@@ -125,34 +135,37 @@ def sorted_cell_output(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- geo heat map
 
 
-def _locations_split(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    locs = ln.parse_locations(tables.sensor_locations(spark, data_dir))
-    quarantine(locs.filter(~F.col("usable")), f"{run}/quarantine_locations",
-               ["location_id", "latitude", "longitude"])
+def usable_locations(locations: DataFrame, run: str, on_malformed: str = "drop") -> DataFrame:
+    """Locations that have coordinates; the others are set aside."""
+    locs = ln.parse_locations(locations)
+    set_aside(locs.filter(~F.col("usable")), f"{run}/quarantine_locations",
+              ["location_id", "latitude", "longitude"], on_malformed)
     return locs.filter(F.col("usable")).select("location_id", "latitude", "longitude")
 
 
 GEO_COLUMNS = ["latitude", "longitude", "bucket_start", "n_devices"]
 
 
-def geo_heatmap_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geo_heatmap_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    on_malformed: str = "drop") -> DataFrame:
     """The flagship: heat map cells placed on surveyed sensor coordinates,
     written as headerless ``latitude,longitude,bucket_start,n_devices``."""
     run = run_folder(spark, "geo_heatmap_job", out_dir)
-    usable = _locations_split(spark, data_dir, run)
+    usable = usable_locations(tables.sensor_locations(spark, data_dir), run, on_malformed)
     cells = hm.heatmap(tables.sightings(spark, data_dir))
     geo = materialize(hm.attach_locations(cells, usable), f"{run}/table")
     write_csv_lines(geo, GEO_COLUMNS, f"{run}/geo")
     return geo
 
 
-def import_heatmap_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_heatmap_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          on_malformed: str = "drop") -> DataFrame:
     """The import tool as a job: every line of every file of a heat map
     folder (hidden files included), tabs read as commas, field 0 matched as
     text to location ids; fields are copied unparsed.  Short matching lines
     and unusable locations are quarantined."""
     run = run_folder(spark, "import_heatmap_folder", out_dir)
-    usable = _locations_split(spark, data_dir, run)
+    usable = usable_locations(tables.sensor_locations(spark, data_dir), run, on_malformed)
     lines = ln.parse_heatmap_folder_lines(tables.cell_lines(spark, data_dir))
     matched = join_dimension(lines, usable, F.col("key") == F.col("location_id"))
     quarantine(matched.filter(F.col("n_fields") < 3), f"{run}/quarantine_lines",
@@ -165,13 +178,14 @@ def import_heatmap_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rows
 
 
-def read_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   on_malformed: str = "drop") -> DataFrame:
     """Location rows as text with ``usable`` and the joinable ``sensor_id``;
     unusable rows are reported to a quarantine table."""
     run = run_folder(spark, "read_locations", out_dir)
     locs = ln.parse_locations(tables.sensor_locations(spark, data_dir))
-    quarantine(locs.filter(~F.col("usable")), f"{run}/unusable",
-               ["location_id", "latitude", "longitude"])
+    set_aside(locs.filter(~F.col("usable")), f"{run}/unusable",
+              ["location_id", "latitude", "longitude"], on_malformed)
     return locs
 
 
@@ -191,36 +205,19 @@ def classify_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     jobs keep it, skip it or must fail on it.  Lines bad for any job are
     written to a quarantine table with line_id, file and text."""
     run = run_folder(spark, "classify_log_lines", out_dir)
-    parsed = materialize(ln.parse_sensor_log(tables.log_lines(spark, data_dir)), f"{run}/parsed")
+    parsed = ln.parse_sensor_log(tables.log_lines(spark, data_dir))
     bad = (F.col("heatmap") == ln.BAD) | (F.col("devices") == ln.BAD) | (F.col("stays") == ln.BAD)
     quarantine(parsed.filter(bad), f"{run}/quarantine",
                ["line_id", "file", "line", "heatmap", "devices", "stays"])
     return parsed.select("line_id", "heatmap", "devices", "stays")
 
 
-ON_MALFORMED = ("quarantine", "fail", "drop")
-
-
-def _log_lines_for(spark: SparkSession, data_dir: str, run: str, job: str,
-                   on_malformed: str = "quarantine") -> DataFrame:
-    """Kept lines of ``job`` (a status column).  Bad lines are quarantined
-    with line_id, file, text and the reason (``quarantine``), make the job
-    fail (``fail``), or are left out (``drop``)."""
-    if on_malformed not in ON_MALFORMED:
-        raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
-    parsed = ln.parse_sensor_log(tables.log_lines(spark, data_dir))
-    if on_malformed == "fail":
-        bad = F.col(job) == ln.BAD
-        guard = F.when(bad, F.raise_error(F.concat(F.lit("malformed log line "), F.col("line_id").cast("string"),
-                                                   F.lit(" in "), F.col("file")))).otherwise(F.lit(True))
-        parsed = parsed.filter(guard.isNotNull())
-    parsed = materialize(parsed, f"{run}/parsed")
-    if on_malformed == "quarantine":
-        quarantine(
-            parsed.filter(F.col(job) == ln.BAD).withColumn("reason", _bad_reason(job)),
-            f"{run}/quarantine",
-            ["line_id", "file", "line", "reason"],
-        )
+def _kept_log_lines(lines: DataFrame, run: str, job: str, on_malformed: str) -> DataFrame:
+    """Log lines that ``job`` (a status column) keeps; bad ones are set aside
+    with the reason.  Only those are written, the log itself is not copied."""
+    parsed = ln.parse_sensor_log(lines)
+    set_aside(parsed.filter(F.col(job) == ln.BAD).withColumn("reason", _bad_reason(job)), f"{run}/quarantine",
+              ["line_id", "file", "line", "reason"], on_malformed)
     return parsed.filter(F.col(job) == ln.KEPT)
 
 
@@ -235,11 +232,11 @@ def _bad_reason(job: str):
 
 
 def heatmap_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-        on_malformed: str = "quarantine") -> DataFrame:
+        on_malformed: str = "drop") -> DataFrame:
     """The heat map job over raw log lines: bad lines quarantined with their
     reason, kept lines scored, cells written as key-value text."""
     run = run_folder(spark, "heatmap_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "heatmap", on_malformed)
+    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "heatmap", on_malformed)
     cells = materialize(hm.heatmap(kept), f"{run}/table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
     return cells
@@ -247,14 +244,28 @@ def heatmap_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def geo_heatmap_from_log_lines(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None,
-        on_malformed: str = "quarantine") -> DataFrame:
+        on_malformed: str = "drop") -> DataFrame:
     """The full flagship chain as run: raw log lines to heat map cells (written
     as key-value text) to coordinate CSV lines."""
     run = run_folder(spark, "geo_heatmap_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "heatmap", on_malformed)
+    return _geo_heatmap_of_lines(tables.log_lines(spark, data_dir), tables.sensor_locations(spark, data_dir), run,
+                                 on_malformed)
+
+
+def geo_heatmap_from_files(spark: SparkSession, log_paths: list[str], locations_path: str,
+                           out_dir: str | None = None, on_malformed: str = "drop") -> DataFrame:
+    """The flagship chain from text files: sensor logs at any depth under
+    ``log_paths``, and the file of ``id,latitude,longitude`` lines."""
+    run = run_folder(spark, "geo_heatmap_from_files", out_dir)
+    locations = ln.split_location_lines(read_line_files(spark, locations_path))
+    return _geo_heatmap_of_lines(read_line_files(spark, *log_paths), locations, run, on_malformed)
+
+
+def _geo_heatmap_of_lines(lines: DataFrame, locations: DataFrame, run: str, on_malformed: str) -> DataFrame:
+    usable = usable_locations(locations, run, on_malformed)
+    kept = _kept_log_lines(lines, run, "heatmap", on_malformed)
     cells = materialize(hm.heatmap(kept), f"{run}/cells_table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
-    usable = _locations_split(spark, data_dir, run)
     geo = materialize(hm.attach_locations(cells, usable), f"{run}/table")
     write_csv_lines(geo, GEO_COLUMNS, f"{run}/geo")
     return geo
@@ -262,11 +273,11 @@ def geo_heatmap_from_log_lines(spark: SparkSession, data_dir: str,
 
 def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None,
-        on_malformed: str = "quarantine") -> DataFrame:
+        on_malformed: str = "drop") -> DataFrame:
     """The unique-devices job over raw log lines; sensor and signal are never
     checked, so lines with bad ones are kept."""
     run = run_folder(spark, "unique_devices_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "devices", on_malformed)
+    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "devices", on_malformed)
     devices = kept.select("device").distinct().select(
         "device", F.lit(config.OBSERVED).alias("status")
     )
@@ -276,11 +287,11 @@ def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
 
 
 def stays_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-        on_malformed: str = "quarantine") -> DataFrame:
+        on_malformed: str = "drop") -> DataFrame:
     """The stay job over raw log lines: one ``device<TAB>seconds`` line per
     stay under the project's running-duration rule."""
     run = run_folder(spark, "stays_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "stays", on_malformed)
+    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "stays", on_malformed)
     stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/table")
     write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
     return stays
@@ -288,11 +299,11 @@ def stays_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stay_report_from_log_lines(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None,
-        on_malformed: str = "quarantine") -> DataFrame:
+        on_malformed: str = "drop") -> DataFrame:
     """The full stay chain as run: raw log lines to stay lines to the
     maximum and mean stay report."""
     run = run_folder(spark, "stay_report_from_log_lines", out_dir)
-    kept = _log_lines_for(spark, data_dir, run, "stays", on_malformed)
+    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "stays", on_malformed)
     stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/stays_table")
     write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
     report = materialize(st.stay_report(st.stay_stats(stays)), f"{run}/report_table")
@@ -378,37 +389,37 @@ def stay_summary_documented(spark: SparkSession, data_dir: str,
     return report
 
 
-def _stay_durations(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+def _stay_durations(spark: SparkSession, data_dir: str, run: str, on_malformed: str) -> DataFrame:
     parsed = ln.parse_stay_lines(tables.stay_lines(spark, data_dir))
-    parsed = materialize(parsed, f"{run}/parsed")
-    quarantine(parsed.filter(F.col("status") == ln.BAD), f"{run}/quarantine",
-               ["line_id", "file", "line"])
-    skipped = parsed.filter(F.col("status") == ln.SKIPPED).count()
-    write_metrics(spark, f"{run}/metrics", {"n_skipped": int(skipped)})
+    obs = Observation("stay_lines")
+    counted = parsed.observe(obs, F.count_if(F.col("status") == ln.SKIPPED).alias("n_skipped"))
+    set_aside(counted.filter(F.col("status") == ln.BAD), f"{run}/quarantine", ["line_id", "file", "line"], on_malformed)
+    write_metrics(spark, f"{run}/metrics", {"n_skipped": int(obs.get["n_skipped"])})
     return parsed.filter(F.col("status") == ln.KEPT)
 
 
-def read_stay_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_stay_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    on_malformed: str = "drop") -> DataFrame:
     """Typed stay rows from ``device<TAB>seconds`` lines; lines without a
     duration are quarantined and unreadable durations are counted."""
     run = run_folder(spark, "read_stay_files", out_dir)
-    return _stay_durations(spark, data_dir, run).select("line_id", "device", "duration_s")
+    return _stay_durations(spark, data_dir, run, on_malformed).select("line_id", "device", "duration_s")
 
 
-def stay_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stay_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               on_malformed: str = "drop") -> DataFrame:
     """Count, total, maximum and truncated mean of positive durations read
     from stay output lines."""
     run = run_folder(spark, "stay_stats", out_dir)
-    return st.stay_stats(_stay_durations(spark, data_dir, run))
+    return st.stay_stats(_stay_durations(spark, data_dir, run, on_malformed))
 
 
-def stay_stats_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stay_stats_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   on_malformed: str = "drop") -> DataFrame:
     """The stay statistics job: the two-line maximum and mean report from
     stay output lines, written as ``metric<TAB>seconds``."""
     run = run_folder(spark, "stay_stats_job", out_dir)
-    report = materialize(st.stay_report(st.stay_stats(_stay_durations(spark, data_dir, run))),
+    report = materialize(st.stay_report(st.stay_stats(_stay_durations(spark, data_dir, run, on_malformed))),
                          f"{run}/report_table")
     write_key_value(report, ["metric"], "seconds", f"{run}/report")
     return report
-
-

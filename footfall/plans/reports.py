@@ -8,17 +8,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import config
+from footfall.functions import json as js
 from footfall.operators import heatmap as hm
+from footfall.operators import occupancy as oc
 from footfall.operators import placement as pl
 from footfall.operators import stays as st
+from footfall.operators.joins import join_dimension
 from footfall.operators.pseudonyms import keyed_pseudonym
 from footfall.operators.sightings import device_times, unique_devices
 from footfall.plans.common import materialize, run_folder, write_metrics
 from footfall.plans.jobs import read_cell_files
+from footfall.scratch import stored
+from footfall.sources import lines as ln
 from footfall.sources import tables
 
 
@@ -109,3 +114,53 @@ def pseudonymised_sightings(spark: SparkSession, data_dir: str, key: bytes | Non
     return materialize(
         tables.sightings(spark, data_dir).select("record_id", "sensor_id", "ts", pseudonym.alias("pseudonym"), "rssi"),
         f"{run}/table")
+
+
+def outage_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor outage with the last status message before it and the number
+    of messages during it: a sensor that still reports is in a quiet place."""
+    return diagnosed(oc.sensor_outages(tables.sightings(spark, data_dir)), tables.json_docs(spark, data_dir))
+
+
+def diagnosed(outages: DataFrame, messages: DataFrame) -> DataFrame:
+    """Outages with the sensor's messages.  A message meets at most two of them:
+    the one it falls into and the next; later ones take over the last status."""
+    of_sensor = Window.partitionBy("sensor_id").orderBy("gap_start")
+    before = F.coalesce(F.lag("gap_start").over(of_sensor), F.lit(-(1 << 63)))
+    outages = stored(outages.select("sensor_id", "gap_start", "gap_end", before.alias("after")), "outages")
+    at = F.col("received_ts")
+    near = join_dimension(
+        messages.withColumnRenamed("sensor_id", "sender"), outages,
+        (F.col("sender") == F.col("sensor_id")) & (at > F.col("after")) & (at < F.col("gap_end")))
+    is_status = (at <= F.col("gap_start")) & js.is_valid_json(F.col("text")) & (js.kind_of_text(F.col("text")) == "object")
+    found = near.groupBy("sensor_id", "gap_start").agg(
+        F.count_if(at > F.col("gap_start")).alias("n"),
+        F.max(F.when(is_status, F.struct("received_ts", "doc_id", "text"))).alias("status"))
+    last = F.last("status", ignorenulls=True).over(of_sensor)
+    value = js.parsed_value(F.col("last.text"))
+    return outages.join(found, ["sensor_id", "gap_start"], "left").withColumn("last", last).select(
+        "sensor_id", "gap_start", "gap_end", F.coalesce("n", F.lit(0)).alias("n_messages"), "last.doc_id",
+        "last.received_ts", js.number_member(value, "$.battery").alias("battery"),
+        js.boolean_member(value, "$.ok").alias("ok"))
+
+
+def preflight_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every input file, the lines that the jobs would skip and those that
+    would make them fail."""
+    cells = ln.parse_cell_lines(tables.cell_lines(spark, data_dir))
+    locations = ln.parse_locations(tables.sensor_locations(spark, data_dir))
+    verdicts = {
+        "log_lines": ln.parse_sensor_log(tables.log_lines(spark, data_dir)).select("file", "heatmap"),
+        "cell_lines": cells.select(
+            "file", F.when(ln.is_hidden(F.col("file")), ln.SKIPPED).otherwise(F.col("merge_status"))),
+        "stay_lines": ln.parse_stay_lines(tables.stay_lines(spark, data_dir)).select("file", "status"),
+        "sensor_locations": locations.select(
+            F.lit("sensor_locations"), F.when(F.col("usable"), ln.KEPT).otherwise(ln.BAD)),
+    }
+    lines = reduce(DataFrame.union, [
+        df.toDF("file", "verdict").select(F.lit(source).alias("source"), "file", "verdict")
+        for source, df in verdicts.items()])
+    n_bad = F.count_if(F.col("verdict") == ln.BAD)
+    return lines.groupBy("source", "file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("verdict") == ln.SKIPPED).alias("n_skipped"),
+        n_bad.alias("n_bad"), (n_bad > 0).alias("would_fail"))

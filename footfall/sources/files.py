@@ -1,4 +1,4 @@
-"""Reading folders of text files as line tables ``(line_id, file, line)``."""
+"""Reading text files as line tables ``(line_id, file, line)``."""
 
 from __future__ import annotations
 
@@ -6,36 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def list_files(spark: SparkSession, folder: str, include_hidden: bool = False) -> list[str]:
-    """Regular files directly inside ``folder`` (not recursive); hidden and
-    marker files (names starting with '.' or '_') only on request."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not status.isFile():
-            continue
-        if not include_hidden and (name.startswith(".") or name.startswith("_")):
-            continue
-        out.append(status.getPath().toString())
-    return sorted(out)
+def read_line_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line of the files at ``paths``, or at any depth under them.
 
-
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every visible file of ``folder`` as ``(line_id, file,
-    line)``; ``file`` is the file's name and ``line_id`` is unique but not
-    consecutive.  Lines keep their text exactly.
-
-    Spark's file sources skip hidden and marker files; jobs that must also
-    read those (as the heat map import does) take their lines as a table.
+    ``file`` is the file's full path and ``line_id`` is unique but not
+    consecutive.  A line feed, a carriage return or both together end a line.
+    Spark's file sources skip hidden and marker files; jobs that must also read
+    those (as the heat map import does) take their lines as a table.
     """
-    files = list_files(spark, folder)
-    if not files:
-        return spark.createDataFrame([], "line_id bigint, file string, line string")
-    return spark.read.text(files).select(
+    return spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_extract(F.input_file_name(), "([^/]*)\\z", 1).alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
     )

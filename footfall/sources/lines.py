@@ -31,11 +31,16 @@ def _last_segment(path: Column) -> Column:
     return F.regexp_extract(path, "([^/]*)\\z", 1)
 
 
+def is_hidden(path: Column) -> Column:
+    """Whether a file's name starts with '.' or '_', as those of checksum and
+    marker files do, which Hadoop input formats skip."""
+    name = _last_segment(path)
+    return name.startswith(".") | name.startswith("_")
+
+
 def visible_files(lines: DataFrame) -> DataFrame:
-    """Lines of files whose name starts with neither '.' nor '_' (checksum
-    and marker files are skipped, as Hadoop input formats do)."""
-    name = _last_segment(F.col("file"))
-    return lines.filter(~(name.startswith(".") | name.startswith("_")))
+    """Lines of the files that are not hidden."""
+    return lines.filter(~is_hidden(F.col("file")))
 
 
 def parse_sensor_log(lines: DataFrame, start: int = config.PERIOD_START,
@@ -172,6 +177,13 @@ def parse_locations(locations: DataFrame) -> DataFrame:
     )
 
 
+def split_location_lines(lines: DataFrame) -> DataFrame:
+    """``(location_id, latitude, longitude)`` of the lines of a location file;
+    what a short line lacks is null."""
+    f = split_fields(F.col("line"), ",")
+    return lines.select(field(f, 0).alias("location_id"), field(f, 1).alias("latitude"), field(f, 2).alias("longitude"))
+
+
 def parse_heatmap_folder_lines(lines: DataFrame) -> DataFrame:
     """Lines of a heat map folder as the import tool reads them: tabs become
     commas, then the line splits on commas with trailing empties dropped."""
@@ -188,7 +200,7 @@ def parse_heatmap_folder_lines(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BAD", "KEPT", "SKIPPED", "ingest_sensor_log", "java_trim",
+    "BAD", "KEPT", "SKIPPED", "ingest_sensor_log", "is_hidden", "java_trim",
     "parse_cell_lines", "parse_heatmap_folder_lines", "parse_locations",
-    "parse_sensor_log", "parse_stay_lines", "visible_files",
+    "parse_sensor_log", "parse_stay_lines", "split_location_lines", "visible_files",
 ]

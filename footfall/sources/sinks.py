@@ -71,8 +71,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text lines (hidden and marker files are skipped)."""
-    return spark.read.text(path)

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from footfall.operators import semistructured as ss
 from footfall.plans import jobs
-from footfall.sources.files import list_files, read_line_files
+from footfall.sources.files import read_line_files
 
 
 def test_strict_json_validation_fails_the_job(spark):
@@ -18,7 +18,7 @@ def test_strict_json_validation_fails_the_job(spark):
 
 
 def test_malformed_policy(spark, odd, scratch_dir):
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(ValueError, match="malformed"):
         jobs.heatmap_from_log_lines(spark, odd, f"{scratch_dir}/fail", on_malformed="fail").collect()
     dropped = jobs.heatmap_from_log_lines(spark, odd, f"{scratch_dir}/drop", on_malformed="drop")
     kept = jobs.heatmap_from_log_lines(spark, odd, f"{scratch_dir}/keep")
@@ -55,6 +55,4 @@ def test_read_line_files_skips_hidden_files(spark, scratch_dir):
         f.write("")
     visible = read_line_files(spark, folder)
     assert sorted(r.line for r in visible.collect()) == ["1,1435140000\t2", "2,1435140600\t1"]
-    assert {r.file for r in visible.collect()} == {"part-r-00000"}
-    assert [p.rsplit("/", 1)[1] for p in list_files(spark, folder, include_hidden=True)] == [
-        ".hidden-part", "_SUCCESS", "part-r-00000"]
+    assert {r.file.removeprefix("file:") for r in visible.collect()} == {f"{folder}/part-r-00000"}
