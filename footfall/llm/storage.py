@@ -14,7 +14,16 @@ from footfall.scratch import new_folder, stored
 __all__ = ["ascii_lower", "in_parts", "new_folder", "parts", "stored", "table"]
 
 
+# Bytes of texts that a Python worker gets at once; 10,000 long texts could fill it.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table.  Sets the session's Arrow batches to ``BATCH_BYTES``,
+    unless it has a setting of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
