@@ -5,7 +5,8 @@ segment whole, near its old place.  So every line is listed under its own
 segments, and looks for partners under the substrings of itself that could be a
 segment of a line of its own or a slightly smaller length.  Lines that meet
 there are verified by a bit-parallel edit distance that computes a narrow band
-only.  Lines linked that way are one class, of which the first line stays.
+only.  Lines linked that way are one class.  Neighbours in a class are alike, its
+ends may not be: a line goes only if it is itself like an earlier one that stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,26 +201,53 @@ def line_classes(lines: DataFrame, edits: int) -> DataFrame:
         F.col("vertex").alias("line"), F.col("component").alias("class"))
 
 
+def _repeats(rows: pa.Table, edits: int) -> pa.Table:
+    """The lines (line, text, doc_id, doc, at) that are like an earlier one that
+    stays.  Lines that stay are listed under their tokens, so a line is compared
+    only with those that share one."""
+    rows = rows.take(pc.sort_indices(
+        rows, sort_keys=[(k, "ascending") for k in ("doc_id", "doc", "at")], null_placement="at_start"))
+    column = rows["text"].combine_chunks()
+    texts, letters = column.to_pylist(), letter_counts(column.to_pylist())
+    cut = [(first + lines, tokens) for first, lines, tokens, _ in segments(column, edits)]
+    owner, token = (np.concatenate(x) for x in zip(*cut))
+    order = np.argsort(owner, kind="stable")
+    token, bounds = token[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
+    staying: dict[int, list[int]] = {}
+    gone = np.zeros(len(texts), dtype=bool)
+    for i, text in enumerate(texts):
+        own = set(token[bounds[i]:bounds[i + 1]].tolist())
+        met = np.array(sorted({j for t in own for j in staying.get(t, ())}), dtype=np.int64)
+        near = met[np.abs(letters[met] - letters[i]).sum(axis=1) <= 2 * edits]
+        gone[i] = any(within_edits(text, texts[j], edits) for j in near.tolist())
+        for t in () if gone[i] else own:
+            staying.setdefault(t, []).append(i)
+    return pa.table({"gone": rows["line"].filter(pa.array(gone))})
+
+
 def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, least: int = LEAST_CHARACTERS,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``into``: ``(text, n_lines, n_removed)``.
 
-    Lines of at least ``least`` characters that are equal, or within ``edits``
-    edits of each other, directly or through others, are one class.  Its first
-    line stays, by document id (null first) and place; the others go from every
-    document.  Null texts stay null, with no lines.  Rows that agree in id and
-    text are one document: they keep the same lines.
+    In order of document id (null first) and place, a line of at least ``least``
+    characters goes if it equals an earlier line, or is within ``edits`` edits of
+    one that stays.  Null texts stay null, with no lines.  Rows that agree in id
+    and text are one document: they keep the same lines.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     plain = docs.select(F.col(id_col).alias("doc_id"), key.alias("doc"), F.col(text_col).alias("text"))
     lines = _lines(plain, least)
-    classes = line_classes(lines.select("line", "text"), edits)
+    classes = stored(line_classes(lines.select("line", "text"), edits), "line-classes")
     places = stored(lines.select("doc_id", "doc", "at", "line"), "line-places")
-    places = places.join(classes, "line", "left").select(
-        "doc_id", "doc", "at", F.coalesce("class", "line").alias("class"))
     place = F.struct("doc_id", "doc", "at")
-    firsts = places.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = places.join(firsts, "class").filter(place != F.col("first"))
+    alike = join_dimension(lines, classes.withColumnRenamed("line", "of"), F.col("line") == F.col("of")).groupBy(
+        "class", "line").agg(F.first("text").alias("text"), F.min(place).alias("first"))
+    alike = stored(alike.select("class", "line", "text", "first.*"), "lines-alike")
+    n = parts(alike.agg(F.sum(F.length("text"))).first()[0] or 0, PART_CHARACTERS)
+    gone = in_parts(alike, n, ["class"], lambda t: _repeats(t, edits), "gone long")
+    firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(
+        gone, F.col("line") == F.col("gone"), "left").filter("n > 1 or gone is not null")
+    again = places.join(firsts, "line").filter(F.col("gone").isNotNull() | (place != F.col("first")))
     removed = again.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("at").alias("__gone"))
     text = F.split(F.col(text_col), "\n", -1)
     left = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(

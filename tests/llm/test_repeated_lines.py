@@ -50,6 +50,16 @@ def test_every_place_and_length_of_an_edit_is_found(spark):
     assert [t for _, t, _ in cleaned(spark, rows) if t] == [line]
 
 
+def test_a_chain_of_small_steps_keeps_lines_that_differ(spark):
+    names = ["aaaaaa", "aaaabb", "aabbbb", "bbbbbb", "bbbbcc", "bbcccc"]
+    rows = [(i, f"The sensor in this hall is called {name}.") for i, name in enumerate(names)]
+    assert [i for i, text, _ in cleaned(spark, rows) if text] == [0, 2, 4]
+    counters = "\n".join(f"reading number {i:04} of this long table" for i in range(1000))
+    kept = cleaned(spark, [(1, counters)])[0][1].split("\n")
+    assert len(kept) >= 10 and not any(within_edits(a, b, 2) for a in kept for b in kept if a != b)
+    assert all(any(within_edits(a, b, 2) for b in kept) for a in counters.split("\n"))
+
+
 def test_rows_sharing_an_id(spark):
     a, b = "the first text of this id", "another text of the same id"
     assert cleaned(spark, [(1, a), (1, a), (1, b), (None, b)]) == [(1, "", 1), (1, a, 0), (1, a, 0), (None, b, 0)]
