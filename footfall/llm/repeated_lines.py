@@ -5,13 +5,17 @@ segment whole, near its old place.  So every line is listed under its own
 segments, and looks for partners under the substrings of itself that could be a
 segment of a line of its own or a slightly smaller length.  Lines that meet
 there are verified by a bit-parallel edit distance that computes a narrow band
-only.  Lines linked that way are one class.  Neighbours in a class are alike, its
-ends may not be: a line goes only if it is itself like an earlier one that stays.
+only.  Long lines may also differ by a few words.  Such lines share a long run of
+words, and so the smallest hash of the short runs within it, under which they meet.
+
+Lines linked that way are one class.  Neighbours in a class are alike, its ends may
+not be: a line goes only if it is itself like an earlier one that stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import in_parts, parts, stored, table
-from footfall.llm.words import Prefixes, blocks, mixed, text_bytes
+from footfall.llm.words import NOT_SPACE, Prefixes, blocks, chained, mixed, text_bytes
 from footfall.operators.graph import connected_components
 from footfall.operators.joins import join_dimension
 
 MAX_EDITS = 2
+# A line may also differ by one word for each so many that it has.
+WORDS_PER_EDIT = 32
+# Lines that do share at least so many words in a row, hashed in runs of RUN_WORDS.
+SHARED_WORDS = WORDS_PER_EDIT // 2
+RUN_WORDS = 6
+# Chinese and Japanese characters count as words.
+WORD = re.compile("[\u3000-\u9fff]|[^\t-\r \u3000-\u9fff]+")
 # Shorter lines are too often alike by chance; they all stay.
 LEAST_CHARACTERS = 20
 # Lines, and characters, that one comparison takes at most on average.
@@ -32,8 +43,8 @@ BLOCK_LINES = 2048
 PART_CHARACTERS = 16_000_000
 
 
-def same_start(a: str, b: str) -> int:
-    """How many characters ``a`` and ``b`` begin with in common."""
+def same_start(a: Sequence, b: Sequence) -> int:
+    """How many items ``a`` and ``b`` begin with in common."""
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -44,9 +55,9 @@ def same_start(a: str, b: str) -> int:
     return low
 
 
-def within_edits(a: str, b: str, limit: int) -> bool:
+def within_edits(a: Sequence, b: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``a``
-    into ``b``.
+    into ``b``, texts or lists of words.
 
     What both have at the start and end is skipped.  For the rest, each column of
     the distance table is two bit vectors, of steps up and down between cells,
@@ -60,7 +71,7 @@ def within_edits(a: str, b: str, limit: int) -> bool:
         a, b = b, a
     if len(a) <= limit or len(a) - len(b) > limit:
         return len(a) <= limit
-    places: dict[str, int] = {}
+    places: dict = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << i
     width = 2 * limit + 2
@@ -111,14 +122,68 @@ def segments(texts: pa.Array, edits: int) -> Iterator[tuple[int, np.ndarray, np.
                     yield first, fits, tokens.view(np.int64), shorter == 0 and shift == 0
 
 
+def line_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first line, bounds, hashes)`` of the words of the lines: line ``first +
+    i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    data, places = text_bytes(texts)
+    for first, last in blocks(places):
+        at = places[first:last + 1] - places[first]
+        text = data[places[first]:places[last]]
+        inside = NOT_SPACE[text]
+        # The characters that are words by themselves have three bytes, of which this is the first.
+        alone = (text >= 0xE3) & (text <= 0xE9)
+        new = np.zeros(len(text) + 1, dtype=bool)
+        new[at] = True
+        new[:-1] |= alone
+        new[3:] |= alone[:-2]
+        new[1:-1] |= inside[1:] != inside[:-1]
+        edges = np.flatnonzero(new)
+        word = np.flatnonzero(inside[edges[:-1]])
+        starts = edges[word]
+        yield first, np.searchsorted(starts, at), Prefixes(text).hashes(starts, edges[word + 1])
+
+
+def passages(bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(lines, tokens)``: the smallest hash of the runs of RUN_WORDS words in
+    each SHARED_WORDS words in a row, for lines that may differ by words."""
+    if len(hashes) < SHARED_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs = chained(hashes, RUN_WORDS)
+    n = len(hashes) - SHARED_WORDS + 1
+    least = runs[:n].copy()
+    for i in range(1, SHARED_WORDS - RUN_WORDS + 1):
+        np.minimum(least, runs[i:i + n], out=least)
+    count = np.diff(bounds)
+    line = np.repeat(np.arange(len(count)), count)
+    fits = np.flatnonzero((line[:n] == line[SHARED_WORDS - 1:]) & (count[line[:n]] >= WORDS_PER_EDIT))
+    line, least = line[fits], least[fits]
+    new = np.append(True, (least[1:] != least[:-1]) | (line[1:] != line[:-1]))[:len(line)]
+    return line[new], least[new]
+
+
+def line_tokens(texts: pa.Array, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """``(lines, tokens, own)``: lines that are alike share a token that is one's
+    own.  Lines of many words share a passage even if they differ by ``edits``
+    characters, each in two words, so only the others are cut into segments."""
+    few = np.ones(len(texts), dtype=bool)
+    if edits:
+        for first, bounds, hashes in line_words(texts):
+            few[first:first + len(bounds) - 1] = np.diff(bounds) < SHARED_WORDS * (edits + 1) + 3 * edits
+            lines, tokens = passages(bounds, hashes)
+            yield first + lines, tokens.view(np.int64), True
+    at = np.flatnonzero(few)
+    for first, lines, tokens, own in segments(texts.filter(pa.array(few)), edits):
+        yield at[first + lines], tokens, own
+
+
 def _tokens(lines: DataFrame, edits: int) -> DataFrame:
-    """``(token, line, own)`` for all segments of the lines (line, text)."""
+    """``(token, line, own)`` for all tokens of the lines (line, text)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.array(batch["line"])
-            for first, rows, tokens, own in segments(batch["text"], edits):
-                yield pa.record_batch({"token": pa.array(tokens), "line": pa.array(names[first + rows]),
+            for rows, tokens, own in line_tokens(batch["text"], edits):
+                yield pa.record_batch({"token": pa.array(tokens), "line": pa.array(names[rows]),
                                        "own": pa.array(np.full(len(rows), own))})
 
     return lines.select("line", "text").mapInArrow(cut, "token long, line long, own boolean")
@@ -139,15 +204,43 @@ def letter_counts(texts: list[str]) -> np.ndarray:
     return np.bincount(owner * 32 + codes % 32, minlength=32 * len(texts)).astype(np.int16).reshape(-1, 32)
 
 
+class Likeness:
+    """Tells which of some lines are alike: within ``edits`` characters, or within
+    one word for each WORDS_PER_EDIT of the shorter line."""
+
+    def __init__(self, texts: list[str], edits: int):
+        self.texts, self.edits = texts, edits
+        self.letters = letter_counts(texts)
+        known: dict[str, int] = {}
+        self.words = [[known.setdefault(w, len(known)) for w in WORD.findall(t)]
+                      if edits and len(t) >= WORDS_PER_EDIT else [] for t in texts]
+        self.may_differ = np.array([len(w) // WORDS_PER_EDIT for w in self.words], dtype=np.int64)
+        self.words = [w if n else [] for w, n in zip(self.words, self.may_differ)]
+        self.kinds = np.zeros((len(texts), 32), dtype=np.int16)
+        for i in np.flatnonzero(self.may_differ):
+            self.kinds[i] = np.bincount(np.array(self.words[i]) % 32, minlength=32)
+
+    def possible(self, a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+        """Whether the counts of letters or words let lines ``a`` and ``b`` be alike."""
+        by_letters = np.abs(self.letters[a] - self.letters[b]).sum(axis=1) <= 2 * self.edits
+        words = np.minimum(self.may_differ[a], self.may_differ[b])
+        return by_letters | (words > 0) & (np.abs(self.kinds[a] - self.kinds[b]).sum(axis=1) <= 2 * words)
+
+    def alike(self, a: int, b: int) -> bool:
+        words = min(self.may_differ[a], self.may_differ[b])
+        return within_edits(self.texts[a], self.texts[b], self.edits) or bool(
+            words and within_edits(self.words[a], self.words[b], int(words)))
+
+
 def _similar(rows: pa.Table, edits: int) -> pa.Table:
     """Links between lines that meet under a token, one per line at most."""
     names, seen, node = np.unique(np.array(rows["line"]), return_index=True, return_inverse=True)
-    letters = letter_counts(rows["text"].take(pa.array(seen)).to_pylist())
+    likeness = Likeness(rows["text"].take(pa.array(seen)).to_pylist(), edits)
     order = np.lexsort([np.array(rows[k]) for k in ("token", "i", "j")])
     keys = np.stack([np.array(rows[k])[order] for k in ("token", "i", "j")], axis=1)
     new = np.append(np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))), len(order))
     run_end = np.repeat(new[1:], np.diff(new))
-    node, text = node[order], rows["text"].take(pa.array(order)).to_pylist()
+    node = node[order]
     group, left = np.arange(len(names)), np.arange(len(order))
 
     def first(i: int) -> int:
@@ -160,10 +253,9 @@ def _similar(rows: pa.Table, edits: int) -> pa.Table:
         while (group != group[group]).any():
             group[:] = group[group]
         pairs = left[group[node[left]] != group[node[left + apart]]]
-        differ = np.abs(letters[node[pairs]] - letters[node[pairs + apart]]).sum(axis=1)
-        for x in pairs[differ <= 2 * edits].tolist():
+        for x in pairs[likeness.possible(node[pairs], node[pairs + apart])].tolist():
             a, b = first(int(node[x])), first(int(node[x + apart]))
-            if a != b and within_edits(text[x], text[x + apart], edits):
+            if a != b and likeness.alike(node[x], node[x + apart]):
                 group[max(a, b)] = min(a, b)
     ends = np.array([first(i) for i in range(len(names))])
     apart = ends != np.arange(len(names))
@@ -171,8 +263,8 @@ def _similar(rows: pa.Table, edits: int) -> pa.Table:
 
 
 def line_classes(lines: DataFrame, edits: int) -> DataFrame:
-    """``(line, class)`` for the lines (line, text) that are within ``edits`` of
-    another, directly or through others."""
+    """``(line, class)`` for the lines (line, text) that are like another,
+    directly or through others."""
     tokens = _tokens(lines, edits)
     shared = stored(
         tokens.groupBy("token").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("any_own"))
@@ -208,18 +300,16 @@ def _repeats(rows: pa.Table, edits: int) -> pa.Table:
     rows = rows.take(pc.sort_indices(
         rows, sort_keys=[(k, "ascending") for k in ("doc_id", "doc", "at")], null_placement="at_start"))
     column = rows["text"].combine_chunks()
-    texts, letters = column.to_pylist(), letter_counts(column.to_pylist())
-    cut = [(first + lines, tokens) for first, lines, tokens, _ in segments(column, edits)]
-    owner, token = (np.concatenate(x) for x in zip(*cut))
+    likeness = Likeness(column.to_pylist(), edits)
+    owner, token = (np.concatenate(x) for x in zip(*((lines, t) for lines, t, _ in line_tokens(column, edits))))
     order = np.argsort(owner, kind="stable")
-    token, bounds = token[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
+    token, bounds = token[order], np.searchsorted(owner[order], np.arange(len(column) + 1))
     staying: dict[int, list[int]] = {}
-    gone = np.zeros(len(texts), dtype=bool)
-    for i, text in enumerate(texts):
+    gone = np.zeros(len(column), dtype=bool)
+    for i in range(len(column)):
         own = set(token[bounds[i]:bounds[i + 1]].tolist())
         met = np.array(sorted({j for t in own for j in staying.get(t, ())}), dtype=np.int64)
-        near = met[np.abs(letters[met] - letters[i]).sum(axis=1) <= 2 * edits]
-        gone[i] = any(within_edits(text, texts[j], edits) for j in near.tolist())
+        gone[i] = any(likeness.alike(i, j) for j in met[likeness.possible(met, i)].tolist())
         for t in () if gone[i] else own:
             staying.setdefault(t, []).append(i)
     return pa.table({"gone": rows["line"].filter(pa.array(gone))})
@@ -231,7 +321,8 @@ def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, l
 
     In order of document id (null first) and place, a line of at least ``least``
     characters goes if it equals an earlier line, or is within ``edits`` edits of
-    one that stays.  Null texts stay null, with no lines.  Rows that agree in id
+    one that stays, or differs from it by at most one word for each 32 words of the
+    shorter line.  With no ``edits``, only equal lines go.  Null texts stay null, with no lines.  Rows that agree in id
     and text are one document: they keep the same lines.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))

@@ -1,7 +1,8 @@
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm.repeated_lines import letter_counts, within_edits, without_repeated_lines
+from footfall.llm.repeated_lines import letter_counts, line_tokens, within_edits, without_repeated_lines
 
 SHORT = st.text("ab", max_size=9)
 
@@ -60,6 +61,39 @@ def test_a_chain_of_small_steps_keeps_lines_that_differ(spark):
     assert all(any(within_edits(a, b, 2) for b in kept) for a in counters.split("\n"))
 
 
+def test_long_lines_may_differ_by_words(spark):
+    words = [f"word{i * i}" for i in range(64)]
+    rows = [
+        (1, " ".join(words)),
+        (2, " ".join(words[:30] + ["extraordinarily"] + words[30:])),
+        (3, " ".join(words[:20] + ["replacement"] + words[21:41] + ["another"] + words[42:])),
+        (4, " ".join(words[:10] + ["three"] + words[11:30] + ["other"] + words[31:50] + ["words"] + words[51:])),
+        (5, " ".join(words[:20])), (6, " ".join(words[:19] + ["different"])),
+        (7, "".join(chr(0x4E00 + i) for i in range(40))), (8, "".join(chr(0x4E00 + i) for i in range(40) if i != 15)),
+        (9, "".join(chr(0x4E00 + i + 99 * (i == 20)) for i in range(40))),
+    ]
+    assert [i for i, text, _ in cleaned(spark, rows) if text] == [1, 4, 5, 6, 7]
+    assert all(text for _, text, _ in cleaned(spark, rows, edits=0))
+
+
+@given(st.integers(32, 140), st.data())
+def test_lines_that_differ_by_words_or_letters_share_a_token(n, data):
+    words = [f"w{i}" for i in range(n)]
+    other, letters = list(words), " ".join(words)
+    for _ in range(n // 32):
+        i = data.draw(st.integers(0, len(other) - 1))
+        other[i:i + data.draw(st.integers(0, 1))] = data.draw(st.sampled_from([[], ["new"]]))
+    for _ in range(2):
+        i = data.draw(st.integers(0, len(letters) - 1))
+        letters = letters[:i] + data.draw(st.sampled_from(["", " ", "x"])) + letters[i + 1:]
+    lines = [" ".join(words), " ".join(other), letters]
+    tokens = [set(), set(), set()]
+    for rows, found, _ in line_tokens(pa.array(lines), 2):
+        for row, token in zip(rows.tolist(), found.tolist()):
+            tokens[row].add(token)
+    assert tokens[0] & tokens[2] and (len(other) < 32 or tokens[0] & tokens[1])
+
+
 def test_rows_sharing_an_id(spark):
     a, b = "the first text of this id", "another text of the same id"
     assert cleaned(spark, [(1, a), (1, a), (1, b), (None, b)]) == [(1, "", 1), (1, a, 0), (1, a, 0), (None, b, 0)]
