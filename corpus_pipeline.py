@@ -25,12 +25,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has.  One that is left with
-    nothing but short lines, though it had others, was a copy and goes."""
-    cut = repeated_lines.without_repeated_lines(docs, "__new")
+    """Documents without lines that an earlier one has.  One that lost lines was a
+    copy and goes, if all it has left are short lines that earlier ones have too."""
+    doc, place = F.xxhash64("doc_id", "text"), F.struct("doc_id", "__doc")
+    cut = repeated_lines.without_repeated_lines(docs, "__new").withColumn("__doc", doc)
     long_line = F.exists(F.split("__new.text", "\n"), lambda x: F.length(x) >= repeated_lines.LEAST_CHARACTERS)
+    bare = (F.col("__new.n_removed") > 0) & ~long_line
+
+    def short_lines(rows: DataFrame, text: str) -> DataFrame:
+        lines = rows.select("doc_id", "__doc", F.explode(F.split(text, "\n", -1)).alias("line"))
+        return lines.filter((F.length("line") < repeated_lines.LEAST_CHARACTERS) & F.col("line").rlike(r"\S"))
+
+    left = stored(short_lines(cut.filter(bare), "__new.text").distinct(), "short-lines-left")
+    wanted = left.select(F.col("line").alias("wanted")).distinct()
+    firsts = join_dimension(short_lines(docs.withColumn("__doc", doc), "text"), wanted, F.col("line") == F.col("wanted"))
+    firsts = firsts.groupBy("line").agg(F.min(place).alias("first"))
+    own = left.join(firsts, "line").filter(place.eqNullSafe(F.col("first"))).select(F.col("__doc").alias("__own"))
+    kept = join_dimension(cut, own.distinct(), F.col("__doc") == F.col("__own"), "left")
     new = {"text": F.col("__new.text"), "n_chars": F.length("__new.text").cast("long")}
-    return cut.filter((F.col("__new.n_removed") == 0) | long_line).select(
+    return kept.filter(~F.coalesce(bare, F.lit(False)) | F.col("__own").isNotNull()).select(
         *[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 

@@ -339,15 +339,15 @@ def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, l
     firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(
         gone, F.col("line") == F.col("gone"), "left").filter("n > 1 or gone is not null")
     again = places.join(firsts, "line").filter(F.col("gone").isNotNull() | (place != F.col("first")))
-    removed = again.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("at").alias("__gone"))
+    removed = stored(again.groupBy(F.col("doc").alias("__of")).agg(F.collect_set("at").alias("__gone")), "lines-removed")
     text = F.split(F.col(text_col), "\n", -1)
     left = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(
         F.filter(text, lambda line, at: ~F.array_contains("__gone", at)), "\n"))
-    return docs.withColumn("__key", key).join(removed, F.col("__key") == F.col("__doc"), "left").withColumn(
+    return docs.withColumn("__key", key).join(removed, F.col("__key") == F.col("__of"), "left").withColumn(
         into,
         F.struct(left.alias("text"), F.coalesce(F.size(text), F.lit(0)).alias("n_lines"),
                  F.coalesce(F.size("__gone"), F.lit(0)).alias("n_removed")),
-    ).drop("__key", "__doc", "__gone")
+    ).drop("__key", "__of", "__gone")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
