@@ -35,8 +35,13 @@ FORMS = re.compile(
     r"|(?P<date>(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\5\d{4})(?![\w-]))"
     r"|(?P<insurance>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<account>(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))"
-    r"|(?P<card>(?<![A-Za-z0-9])\d(?:[ -]?\d){12,18}(?![A-Za-z0-9]))"
+    # A number in one piece or in four groups of four comes before longer runs of groups.
+    r"|(?P<card>(?<![A-Za-z0-9])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|(?!\d{1,12}[ -]\d{13})\d(?:[ -]?\d){12,18})"
+    r"(?![A-Za-z0-9]))"
 )
+GROUP = re.compile(r"[A-Za-z0-9]+")
+# Kinds whose matches may hold a value besides other groups, and the most characters of one.
+GROUPED, MOST_CHARACTERS = ("date", "insurance", "account", "card"), 42
 
 
 def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -109,37 +114,45 @@ def _phone(text: str, move) -> str:
     return country + _respaced(_number(_digits(rest), "phone" + country, move), rest)
 
 
-def _address(text: str, move) -> str:
+def _address(text: str, move) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
-        return text
+        return None
     value = move(int.from_bytes(bytes(parts), "big"), 1 << 32, "address")
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
-def _date(text: str, move) -> str:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, form).toordinal() - FIRST_DAY
-    except ValueError:
-        return text
-    if not 0 <= day < DAYS:
-        return text
-    return datetime.date.fromordinal(FIRST_DAY + move(day, DAYS, "date")).strftime(form)
-
-
-def _insurance(text: str, move) -> str:
+def _date(text: str, move) -> str | None:
+    """A date with the month first, told by a day past the 12th, gets another such
+    day, so that it can be told again."""
+    sign = text[2]
+    for form in ["%Y-%m-%d"] if text[4] == "-" else [f"%d{sign}%m{sign}%Y", f"%m{sign}%d{sign}%Y"]:
+        try:
+            day = datetime.datetime.strptime(text, form).toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        if not 0 <= day < DAYS:
+            return None
+        while True:
+            day = move(day, DAYS, "date")
+            new = datetime.date.fromordinal(FIRST_DAY + day)
+            if not form.startswith("%m") or new.day > 12:
+                return new.strftime(form)
+    return None
+
+
+def _insurance(text: str, move) -> str | None:
     """Area 001 to 899 but 666, group and serial from 1."""
     area, group, serial = map(int, text.split("-"))
     if not (0 < area < 900 and area != 666 and group and serial):
-        return text
+        return None
     value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
     value, serial = divmod(move(value, 898 * 99 * 9999, "insurance"), 9999)
     area, group = divmod(value, 99)
     return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
-def _account(text: str, move) -> str:
+def _account(text: str, move) -> str | None:
     """International account numbers: the digits after the check digits move."""
     plain = text.replace(" ", "")
 
@@ -148,17 +161,17 @@ def _account(text: str, move) -> str:
 
     body = _digits(plain[4:])
     if rest(plain) != 1 or not body:
-        return text
+        return None
     letters = re.sub(r"\d", "-", plain[4:])
     moved = _respaced(_number(body, "account" + plain[:2] + letters, move), plain[4:])
     check = 98 - rest(plain[:2] + "00" + moved)
     return _respaced(f"{plain[:2]}{check:02}{moved}", text, string.ascii_uppercase + string.digits)
 
 
-def _card(text: str, move) -> str:
+def _card(text: str, move) -> str | None:
     digits = _digits(text)
     if luhn_digit(digits[:-1]) != digits[-1]:
-        return text
+        return None
     moved = _number(digits[:-1], "card", move)
     return _respaced(moved + luhn_digit(moved), text)
 
@@ -169,25 +182,40 @@ KINDS = {"mail": _mail, "phone": _phone, "address": _address, "date": _date,
 
 def pseudonymiser(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]:
     """A function from a text to its pseudonymised form and the number of values
-    replaced; with ``back``, from there to the text."""
+    replaced; with ``back``, from there to the text.
+
+    Where a match fails its check, the other ends of groups are tried, the longest
+    first, and then the next group as a start.  Going back repeats that search, so
+    a value among other groups can be missed if its pseudonym and they happen to
+    pass a check together.
+    """
 
     def move(value: int, size: int, kind: str) -> int:
         return permuted(value, size, key, kind, back)
 
     @lru_cache(maxsize=100_000)
-    def pseudonym(kind: str, value: str) -> str:
+    def pseudonym(kind: str, value: str) -> str | None:
         return KINDS[kind](value, move)
 
     def replace(text: str) -> tuple[str, int]:
-        n = 0
-
-        def one(match: re.Match) -> str:
-            nonlocal n
-            new = pseudonym(match.lastgroup, match[0])
-            n += new != match[0]
-            return new
-
-        return FORMS.sub(one, text), n
+        n, done, at, out = 0, 0, 0, []
+        while match := FORMS.search(text, at):
+            start, new = match.start(), pseudonym(match.lastgroup, match[0])
+            at = match.end()
+            if new is None and match.lastgroup in GROUPED:
+                ends = [g.end() for g in GROUP.finditer(text, start, start + MOST_CHARACTERS + 1)]
+                for end in reversed([e for e in ends if e <= start + MOST_CHARACTERS and e != match.end()]):
+                    other = FORMS.fullmatch(text, start, end)
+                    new = other and pseudonym(other.lastgroup, other[0])
+                    if new is not None:
+                        match = other
+                        break
+                at = ends[0] if new is None else match.end()
+            if new is not None:
+                n += new != match[0]
+                out += [text[done:start], new]
+                done = at
+        return "".join([*out, text[done:]]), n
 
     return replace
 

@@ -39,6 +39,16 @@ def test_invalid_values_stay(value):
     assert pseudonymiser(KEY)(f"see {value}, then") == (f"see {value}, then", 0)
 
 
+@pytest.mark.parametrize("before, value, after", [
+    ("", "4111 1111 1111 1111", " 12/27"), ("7 ", "4111111111111111", ""), ("12 ", "4111 1111 1111 1111", " 123"),
+    ("", "GB82 WEST 1234 5698 7654 32", " EUR"), ("on ", "12/31/1999", ""),
+])
+def test_values_among_other_groups_are_found(before, value, after):
+    new, n = pseudonymiser(KEY)(before + value + after)
+    assert n == 1 and value not in new and new.startswith(before) and new.endswith(after)
+    assert pseudonymiser(KEY, back=True)(new) == (before + value + after, 1)
+
+
 def test_links_survive_other_spellings():
     there = pseudonymiser(KEY)
     digits = {there(v)[0].replace(" ", "").replace("-", "") for v in (VALID[0], VALID[1], "4111-1111-1111-1111")}
