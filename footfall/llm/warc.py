@@ -138,7 +138,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     fields = _fields(F.col("value"))
     seen = stored(
         _chunks(spark, folder).withColumns(fields).select(
-            "file", "split", "no", F.octet_length("value").alias("chunk"), *[k for k in fields if k != "payload"],
+            "file", "split", "no", F.octet_length("value").alias("chunk"), F.xxhash64("value").alias("content"), *[k for k in fields if k != "payload"],
             F.octet_length("payload").cast("long").alias("octets"), payload_digest(F.col("payload")).alias("digest"),
         ),
         "archive-chunks",
@@ -167,12 +167,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.col("size") == length
     same = ["id", "type", "refers_to", "told_octets", "told_digest"]
     cut = records.filter(~whole).select(*same, "file", "start", "next")
-    pieces = placed.select("file", "split", "no", F.col("start").alias("at")).join(cut, "file").filter(
+    pieces = placed.select("file", "chunk", "content", F.col("start").alias("at")).join(cut, "file").filter(
         "at >= start and at < next")
-    keys = pieces.select("no", F.col("file").alias("of"), "start", *same)
-    chunks = _chunks(spark, folder).withColumnRenamed("no", "chunk_no")
-    joined = join_dimension(chunks, keys, (F.col("chunk_no") == F.col("no")) & (F.col("file") == F.col("of")))
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("no", "value"))), lambda c: c["value"]), MAGIC)
+    keys = stored(pieces.withColumnRenamed("file", "of"), "archive-pieces")
+    # Files may be split otherwise when they are read again, so chunks are known by what they hold.
+    wanted = keys.select(F.col("content").alias("wanted"), F.col("chunk").alias("long")).distinct()
+    chunks = _chunks(spark, folder).select(
+        "value", F.xxhash64("value").alias("content"), F.octet_length("value").alias("chunk"))
+    texts = join_dimension(chunks, wanted, (F.col("content") == F.col("wanted")) & (F.col("chunk") == F.col("long")))
+    joined = keys.join(texts.groupBy("content", "chunk").agg(F.first("value").alias("value")), ["content", "chunk"])
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda c: c["value"]), MAGIC)
     payload = _fields(F.col("text"))["payload"]
     mended = joined.groupBy("of", "start", *same).agg(text.alias("text")).withColumn("payload", payload).select(
         *same, F.octet_length("payload").cast("long").alias("octets"), payload_digest(F.col("payload")).alias("digest"))

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 
+from footfall.llm import warc
 from footfall.llm.warc import BREAK, MAGIC, read_archives, write_archives
 from footfall.scratch import new_folder
 
@@ -53,3 +54,22 @@ def test_small_splits_give_the_same_records(spark):
 
 def test_no_pages(spark):
     assert round_trip(spark, [])[0] == {}
+
+
+def test_files_split_otherwise_when_read_again(spark, scratch_dir, monkeypatch):
+    setting, chunks, reads = "spark.sql.files.maxPartitionBytes", warc._chunks, []
+
+    def other_splits(*args):
+        reads.append(args)
+        spark.conf.set(setting, "100m" if len(reads) == 1 else "8000")
+        return chunks(*args)
+
+    monkeypatch.setattr(warc, "_chunks", other_splits)
+    pages = [(i, "http://a.example/", f"page {i} " + "x" * 500 + "\r\nWARC/1.1\r\n" + f"rest {i}") for i in range(20)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{scratch_dir}/archives", date="2024-01-01T00:00:00Z")
+    try:
+        found = warc.read_archives(spark, f"{scratch_dir}/archives").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(reads) == 2 and sorted(r["id"] for r in found) == list(range(20)) and all(r["intact"] for r in found)
