@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters Java's String.trim() removes: U+0000 to U+0020.
-TRIM_CHARS = "[\\x00-\\x20]"
+TRIM_CHARS = "".join(map(chr, range(0x21)))
 
 _INTEGER = "^[+-]?[0-9]+\\z"
 # A decimal number as Double.parseDouble reads it, after trimming.
@@ -27,7 +27,7 @@ def split_fields(text: Column, sep: str = ",") -> Column:
     ``sep`` is a literal character; the result is ``array<string>``.
     """
     quoted = "\\t" if sep == "\t" else "\\" + sep if not sep.isalnum() else sep
-    stripped = F.regexp_replace(text, f"{quoted}+\\z", "")
+    stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -53,7 +53,7 @@ def parse_int(text: Column, bits: int = 32) -> Column:
 
 def java_trim(text: Column) -> Column:
     """Remove every character up to U+0020 from both ends, as Java's trim."""
-    return F.regexp_replace(text, f"^{TRIM_CHARS}+|{TRIM_CHARS}+\\z", "")
+    return F.btrim(text, F.lit(TRIM_CHARS))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -38,6 +38,12 @@ def is_hidden(path: Column) -> Column:
     return name.startswith(".") | name.startswith("_")
 
 
+def evaluated(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the column ``name``, computed once a row.  A plain column would be
+    computed again by every filter on it, since Spark moves filters below columns."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def visible_files(lines: DataFrame) -> DataFrame:
     """Lines of the files that are not hidden."""
     return lines.filter(~is_hidden(F.col("file")))
@@ -52,11 +58,8 @@ def parse_sensor_log(lines: DataFrame, start: int = config.PERIOD_START,
     ``skipped`` or ``bad``.  Time counts as an integer when it is a sign and
     ASCII digits; a time too large for 64 bits is simply outside the period.
     """
-    f = split_fields(F.col("line"), ",")
-    typed = lines.select(
-        "line_id",
-        "file",
-        "line",
+    f = F.col("_fields")
+    fields = F.struct(
         F.size(f).alias("n_fields"),
         parse_int(field(f, 1), 32).alias("sensor_id"),
         parse_int(field(f, 2), 64).alias("ts"),
@@ -64,6 +67,8 @@ def parse_sensor_log(lines: DataFrame, start: int = config.PERIOD_START,
         parse_decimal(field(f, 4)).alias("rssi"),
         is_integer_text(field(f, 2)).alias("_time_is_int"),
     )
+    split = evaluated(lines.select("line_id", "file", "line"), "_fields", split_fields(F.col("line"), ","))
+    typed = evaluated(split, "_typed", fields).select("line_id", "file", "line", "_typed.*")
     n = F.col("n_fields")
     in_period = F.coalesce(F.col("ts").between(start, stop), F.lit(False))
     time_int = F.col("_time_is_int")
