@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,20 @@ FALLBACK_SENSOR = 0
 # Status text of the unique-devices job.
 OBSERVED = "is observed"
 
+
+@dataclass(frozen=True)
+class Event:
+    """A period (epoch seconds, both ends inclusive) and how to analyse it."""
+
+    name: str
+    start: int = PERIOD_START
+    stop: int = PERIOD_STOP
+    bucket_s: int = BUCKET_S
+    stay_gap_s: int = STAY_GAP_S
+
+
+FESTIVAL = Event("festival")
+
 OUTPUT_ROOT_CONF = "footfall.output.dir"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import config
+from footfall.config import FESTIVAL, Event
 from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.joins import join_dimension
@@ -77,7 +78,12 @@ def merge_cell_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     key text.  Hidden and marker files are skipped; unparsable lines are
     quarantined with their line_id and file."""
     run = run_folder(spark, "merge_cell_files", out_dir)
-    parsed = ln.parse_cell_lines(ln.visible_files(tables.cell_lines(spark, data_dir)))
+    return merged_cells(ln.visible_files(tables.cell_lines(spark, data_dir)), run, on_malformed)
+
+
+def merged_cells(lines: DataFrame, run: str, on_malformed: str) -> DataFrame:
+    """Sums the counts of heat map lines per key, and writes them to ``<run>/cells``."""
+    parsed = ln.parse_cell_lines(lines)
     set_aside(parsed.filter(F.col("merge_status") == ln.BAD), f"{run}/quarantine",
               ["line_id", "file", "line"], on_malformed)
     merged = (
@@ -165,11 +171,15 @@ def import_heatmap_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
     text to location ids; fields are copied unparsed.  Short matching lines
     and unusable locations are quarantined."""
     run = run_folder(spark, "import_heatmap_folder", out_dir)
-    usable = usable_locations(tables.sensor_locations(spark, data_dir), run, on_malformed)
-    lines = ln.parse_heatmap_folder_lines(tables.cell_lines(spark, data_dir))
-    matched = join_dimension(lines, usable, F.col("key") == F.col("location_id"))
-    quarantine(matched.filter(F.col("n_fields") < 3), f"{run}/quarantine_lines",
-               ["line_id", "file", "line", "location_id"])
+    return imported_heatmap(tables.cell_lines(spark, data_dir), tables.sensor_locations(spark, data_dir), run, on_malformed)
+
+
+def imported_heatmap(lines: DataFrame, locations: DataFrame, run: str, on_malformed: str) -> DataFrame:
+    """Heat map lines with the coordinates of their sensor, written to ``<run>/geo``."""
+    usable = usable_locations(locations, run, on_malformed)
+    matched = join_dimension(ln.parse_heatmap_folder_lines(lines), usable, F.col("key") == F.col("location_id"))
+    set_aside(matched.filter(F.col("n_fields") < 3), f"{run}/quarantine_lines",
+              ["line_id", "file", "line", "location_id"], on_malformed)
     rows = matched.filter(F.col("n_fields") >= 3).select(
         "latitude", "longitude", "bucket", "n_devices"
     )
@@ -212,10 +222,10 @@ def classify_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.select("line_id", "heatmap", "devices", "stays")
 
 
-def _kept_log_lines(lines: DataFrame, run: str, job: str, on_malformed: str) -> DataFrame:
+def _kept_log_lines(lines: DataFrame, run: str, job: str, on_malformed: str, event: Event) -> DataFrame:
     """Log lines that ``job`` (a status column) keeps; bad ones are set aside
     with the reason.  Only those are written, the log itself is not copied."""
-    parsed = ln.parse_sensor_log(lines)
+    parsed = ln.parse_sensor_log(lines, event.start, event.stop)
     set_aside(parsed.filter(F.col(job) == ln.BAD).withColumn("reason", _bad_reason(job)), f"{run}/quarantine",
               ["line_id", "file", "line", "reason"], on_malformed)
     return parsed.filter(F.col(job) == ln.KEPT)
@@ -232,39 +242,46 @@ def _bad_reason(job: str):
 
 
 def heatmap_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-        on_malformed: str = "drop") -> DataFrame:
+        on_malformed: str = "drop", event: Event = FESTIVAL) -> DataFrame:
     """The heat map job over raw log lines: bad lines quarantined with their
     reason, kept lines scored, cells written as key-value text."""
     run = run_folder(spark, "heatmap_from_log_lines", out_dir)
-    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "heatmap", on_malformed)
-    cells = materialize(hm.heatmap(kept), f"{run}/table")
+    return heatmap_of_lines(tables.log_lines(spark, data_dir), run, on_malformed, event)
+
+
+def heatmap_of_lines(lines: DataFrame, run: str, on_malformed: str, event: Event) -> DataFrame:
+    """Heat map cells of sensor log lines, written to ``<run>/cells``."""
+    kept = _kept_log_lines(lines, run, "heatmap", on_malformed, event)
+    cells = materialize(hm.heatmap(kept, event.start, event.stop, event.bucket_s), f"{run}/table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
     return cells
 
 
 def geo_heatmap_from_log_lines(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None,
-        on_malformed: str = "drop") -> DataFrame:
+        on_malformed: str = "drop", event: Event = FESTIVAL) -> DataFrame:
     """The full flagship chain as run: raw log lines to heat map cells (written
     as key-value text) to coordinate CSV lines."""
     run = run_folder(spark, "geo_heatmap_from_log_lines", out_dir)
     return _geo_heatmap_of_lines(tables.log_lines(spark, data_dir), tables.sensor_locations(spark, data_dir), run,
-                                 on_malformed)
+                                 on_malformed, event)
 
 
 def geo_heatmap_from_files(spark: SparkSession, log_paths: list[str], locations_path: str,
-                           out_dir: str | None = None, on_malformed: str = "drop") -> DataFrame:
+                           out_dir: str | None = None, on_malformed: str = "drop",
+                           event: Event = FESTIVAL) -> DataFrame:
     """The flagship chain from text files: sensor logs at any depth under
     ``log_paths``, and the file of ``id,latitude,longitude`` lines."""
     run = run_folder(spark, "geo_heatmap_from_files", out_dir)
     locations = ln.split_location_lines(read_line_files(spark, locations_path))
-    return _geo_heatmap_of_lines(read_line_files(spark, *log_paths), locations, run, on_malformed)
+    return _geo_heatmap_of_lines(read_line_files(spark, *log_paths), locations, run, on_malformed, event)
 
 
-def _geo_heatmap_of_lines(lines: DataFrame, locations: DataFrame, run: str, on_malformed: str) -> DataFrame:
+def _geo_heatmap_of_lines(lines: DataFrame, locations: DataFrame, run: str, on_malformed: str,
+                          event: Event) -> DataFrame:
     usable = usable_locations(locations, run, on_malformed)
-    kept = _kept_log_lines(lines, run, "heatmap", on_malformed)
-    cells = materialize(hm.heatmap(kept), f"{run}/cells_table")
+    kept = _kept_log_lines(lines, run, "heatmap", on_malformed, event)
+    cells = materialize(hm.heatmap(kept, event.start, event.stop, event.bucket_s), f"{run}/cells_table")
     write_key_value(cells, CELL_KEYS, "n_devices", f"{run}/cells")
     geo = materialize(hm.attach_locations(cells, usable), f"{run}/table")
     write_csv_lines(geo, GEO_COLUMNS, f"{run}/geo")
@@ -273,11 +290,16 @@ def _geo_heatmap_of_lines(lines: DataFrame, locations: DataFrame, run: str, on_m
 
 def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None,
-        on_malformed: str = "drop") -> DataFrame:
+        on_malformed: str = "drop", event: Event = FESTIVAL) -> DataFrame:
     """The unique-devices job over raw log lines; sensor and signal are never
     checked, so lines with bad ones are kept."""
     run = run_folder(spark, "unique_devices_from_log_lines", out_dir)
-    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "devices", on_malformed)
+    return devices_of_lines(tables.log_lines(spark, data_dir), run, on_malformed, event)
+
+
+def devices_of_lines(lines: DataFrame, run: str, on_malformed: str, event: Event) -> DataFrame:
+    """The distinct devices of sensor log lines, written to ``<run>/devices``."""
+    kept = _kept_log_lines(lines, run, "devices", on_malformed, event)
     devices = kept.select("device").distinct().select(
         "device", F.lit(config.OBSERVED).alias("status")
     )
@@ -287,25 +309,28 @@ def unique_devices_from_log_lines(spark: SparkSession, data_dir: str,
 
 
 def stays_from_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-        on_malformed: str = "drop") -> DataFrame:
+        on_malformed: str = "drop", event: Event = FESTIVAL) -> DataFrame:
     """The stay job over raw log lines: one ``device<TAB>seconds`` line per
     stay under the project's running-duration rule."""
     run = run_folder(spark, "stays_from_log_lines", out_dir)
-    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "stays", on_malformed)
-    stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/table")
+    return stays_of_lines(tables.log_lines(spark, data_dir), run, on_malformed, event)
+
+
+def stays_of_lines(lines: DataFrame, run: str, on_malformed: str, event: Event) -> DataFrame:
+    """Running-duration stays of sensor log lines, written to ``<run>/stays``."""
+    kept = _kept_log_lines(lines, run, "stays", on_malformed, event)
+    stays = materialize(st.stays_compat(kept.select("device", "ts").distinct(), event.stay_gap_s), f"{run}/table")
     write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
     return stays
 
 
 def stay_report_from_log_lines(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None,
-        on_malformed: str = "drop") -> DataFrame:
+        on_malformed: str = "drop", event: Event = FESTIVAL) -> DataFrame:
     """The full stay chain as run: raw log lines to stay lines to the
     maximum and mean stay report."""
     run = run_folder(spark, "stay_report_from_log_lines", out_dir)
-    kept = _kept_log_lines(tables.log_lines(spark, data_dir), run, "stays", on_malformed)
-    stays = materialize(st.stays_compat(kept.select("device", "ts").distinct()), f"{run}/stays_table")
-    write_key_value(stays, ["device"], "duration_s", f"{run}/stays")
+    stays = stays_of_lines(tables.log_lines(spark, data_dir), run, on_malformed, event)
     report = materialize(st.stay_report(st.stay_stats(stays)), f"{run}/report_table")
     write_key_value(report, ["metric"], "seconds", f"{run}/report")
     return report
@@ -389,12 +414,12 @@ def stay_summary_documented(spark: SparkSession, data_dir: str,
     return report
 
 
-def _stay_durations(spark: SparkSession, data_dir: str, run: str, on_malformed: str) -> DataFrame:
-    parsed = ln.parse_stay_lines(tables.stay_lines(spark, data_dir))
+def _stay_durations(lines: DataFrame, run: str, on_malformed: str) -> DataFrame:
+    parsed = ln.parse_stay_lines(lines)
     obs = Observation("stay_lines")
     counted = parsed.observe(obs, F.count_if(F.col("status") == ln.SKIPPED).alias("n_skipped"))
     set_aside(counted.filter(F.col("status") == ln.BAD), f"{run}/quarantine", ["line_id", "file", "line"], on_malformed)
-    write_metrics(spark, f"{run}/metrics", {"n_skipped": int(obs.get["n_skipped"])})
+    write_metrics(lines.sparkSession, f"{run}/metrics", {"n_skipped": int(obs.get["n_skipped"])})
     return parsed.filter(F.col("status") == ln.KEPT)
 
 
@@ -403,7 +428,7 @@ def read_stay_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Typed stay rows from ``device<TAB>seconds`` lines; lines without a
     duration are quarantined and unreadable durations are counted."""
     run = run_folder(spark, "read_stay_files", out_dir)
-    return _stay_durations(spark, data_dir, run, on_malformed).select("line_id", "device", "duration_s")
+    return _stay_durations(tables.stay_lines(spark, data_dir), run, on_malformed).select("line_id", "device", "duration_s")
 
 
 def stay_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -411,7 +436,7 @@ def stay_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Count, total, maximum and truncated mean of positive durations read
     from stay output lines."""
     run = run_folder(spark, "stay_stats", out_dir)
-    return st.stay_stats(_stay_durations(spark, data_dir, run, on_malformed))
+    return st.stay_stats(_stay_durations(tables.stay_lines(spark, data_dir), run, on_malformed))
 
 
 def stay_stats_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -419,7 +444,11 @@ def stay_stats_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The stay statistics job: the two-line maximum and mean report from
     stay output lines, written as ``metric<TAB>seconds``."""
     run = run_folder(spark, "stay_stats_job", out_dir)
-    report = materialize(st.stay_report(st.stay_stats(_stay_durations(spark, data_dir, run, on_malformed))),
-                         f"{run}/report_table")
+    return stay_report_of_lines(tables.stay_lines(spark, data_dir), run, on_malformed)
+
+
+def stay_report_of_lines(lines: DataFrame, run: str, on_malformed: str) -> DataFrame:
+    """The maximum and mean stay of ``device<TAB>seconds`` lines, written to ``<run>/report``."""
+    report = materialize(st.stay_report(st.stay_stats(_stay_durations(lines, run, on_malformed))), f"{run}/report_table")
     write_key_value(report, ["metric"], "seconds", f"{run}/report")
     return report

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import config
+from footfall.config import Event
 from footfall.functions import json as js
 from footfall.operators import heatmap as hm
 from footfall.operators import occupancy as oc
@@ -62,20 +62,9 @@ def reconcile_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None =
         "sensor_id", "bucket_start", "computed_devices", "stored_devices", diff.cast("bigint").alias("diff"))
 
 
-@dataclass(frozen=True)
-class Event:
-    """A period (epoch seconds, both ends inclusive) and how to analyse it."""
-
-    name: str
-    start: int = config.PERIOD_START
-    stop: int = config.PERIOD_STOP
-    bucket_s: int = config.BUCKET_S
-    stay_gap_s: int = config.STAY_GAP_S
-
-
 EVENTS = (
     Event("before", 1435111200, config.PERIOD_START - 1),
-    Event("festival"),
+    config.FESTIVAL,
     Event("last_day", start=1435312800, bucket_s=900, stay_gap_s=1800),
     Event("after", config.PERIOD_STOP + 1, 1435428000),
 )

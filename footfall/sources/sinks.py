@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -30,8 +30,8 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Atomically publish ``src`` under the name ``dst`` (same file system)."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not publish {src} as {dst}")
 
