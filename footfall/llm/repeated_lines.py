@@ -14,7 +14,6 @@ not be: a line goes only if it is itself like an earlier one that stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,13 +33,13 @@ WORDS_PER_EDIT = 32
 # Lines that do share at least so many words in a row, hashed in runs of RUN_WORDS.
 SHARED_WORDS = WORDS_PER_EDIT // 2
 RUN_WORDS = 6
-# Chinese and Japanese characters count as words.
-WORD = re.compile("[\u3000-\u9fff]|[^\t-\r \u3000-\u9fff]+")
 # Shorter lines are too often alike by chance; they all stay.
 LEAST_CHARACTERS = 20
 # Lines, and characters, that one comparison takes at most on average.
 BLOCK_LINES = 2048
 PART_CHARACTERS = 16_000_000
+# A line is common if it makes up more than this part of all repeated ones.
+COMMON_LINES = 100_000
 
 
 def same_start(a: Sequence, b: Sequence) -> int:
@@ -195,30 +194,41 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     return cut.filter(F.length("text") >= least).withColumn("line", F.xxhash64("text"))
 
 
-def letter_counts(texts: list[str]) -> np.ndarray:
+def letter_counts(texts: pa.Array) -> np.ndarray:
     """How often each text has characters of each of 32 kinds.  One edit changes
     a row by at most 2 in all, so rows that differ by more need no closer look.
     Counts may wrap in very long texts, which only makes rows look closer."""
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    return np.bincount(owner * 32 + codes % 32, minlength=32 * len(texts)).astype(np.int16).reshape(-1, 32)
+    data, places = text_bytes(texts)
+    counts = np.zeros((len(texts), 32), dtype=np.int16)
+    for first, last in blocks(places):
+        at = places[first:last + 1] - places[first]
+        text = data[places[first]:places[last]]
+        starts = np.flatnonzero((text & 0xC0) != 0x80)
+        kind = text[starts].astype(np.int64)
+        long = np.flatnonzero(kind >= 0xC0)
+        kind[long] += text[starts[long] + 1]
+        owner = np.repeat(np.arange(last - first), np.diff(np.searchsorted(starts, at)))
+        counts[first:last] = np.bincount(owner * 32 + kind % 32, minlength=32 * (last - first)).astype(np.int16).reshape(-1, 32)
+    return counts
 
 
 class Likeness:
     """Tells which of some lines are alike: within ``edits`` characters, or within
     one word for each WORDS_PER_EDIT of the shorter line."""
 
-    def __init__(self, texts: list[str], edits: int):
+    def __init__(self, texts: pa.Array, edits: int):
         self.texts, self.edits = texts, edits
         self.letters = letter_counts(texts)
-        known: dict[str, int] = {}
-        self.words = [[known.setdefault(w, len(known)) for w in WORD.findall(t)]
-                      if edits and len(t) >= WORDS_PER_EDIT else [] for t in texts]
-        self.may_differ = np.array([len(w) // WORDS_PER_EDIT for w in self.words], dtype=np.int64)
-        self.words = [w if n else [] for w, n in zip(self.words, self.may_differ)]
+        self.may_differ = np.zeros(len(texts), dtype=np.int64)
         self.kinds = np.zeros((len(texts), 32), dtype=np.int16)
-        for i in np.flatnonzero(self.may_differ):
-            self.kinds[i] = np.bincount(np.array(self.words[i]) % 32, minlength=32)
+        self.words: dict[int, np.ndarray] = {}
+        for first, bounds, hashes in line_words(texts) if edits else ():
+            n = np.diff(bounds)
+            self.may_differ[first:first + len(n)] = n // WORDS_PER_EDIT
+            kind = np.repeat(np.arange(len(n)), n) * 32 + (hashes % np.uint64(32)).astype(np.int64)
+            self.kinds[first:first + len(n)] = np.bincount(kind, minlength=32 * len(n)).astype(np.int16).reshape(-1, 32)
+            for i in np.flatnonzero(n >= WORDS_PER_EDIT).tolist():
+                self.words[first + i] = hashes[bounds[i]:bounds[i + 1]]
 
     def possible(self, a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
         """Whether the counts of letters or words let lines ``a`` and ``b`` be alike."""
@@ -227,15 +237,16 @@ class Likeness:
         return by_letters | (words > 0) & (np.abs(self.kinds[a] - self.kinds[b]).sum(axis=1) <= 2 * words)
 
     def alike(self, a: int, b: int) -> bool:
-        words = min(self.may_differ[a], self.may_differ[b])
-        return within_edits(self.texts[a], self.texts[b], self.edits) or bool(
-            words and within_edits(self.words[a], self.words[b], int(words)))
+        a, b = int(a), int(b)
+        words = int(min(self.may_differ[a], self.may_differ[b]))
+        return within_edits(self.texts[a].as_py(), self.texts[b].as_py(), self.edits) or bool(
+            words and within_edits(self.words[a].tolist(), self.words[b].tolist(), words))
 
 
 def _similar(rows: pa.Table, edits: int) -> pa.Table:
     """Links between lines that meet under a token, one per line at most."""
     names, seen, node = np.unique(np.array(rows["line"]), return_index=True, return_inverse=True)
-    likeness = Likeness(rows["text"].take(pa.array(seen)).to_pylist(), edits)
+    likeness = Likeness(rows["text"].take(pa.array(seen)).combine_chunks(), edits)
     order = np.lexsort([np.array(rows[k]) for k in ("token", "i", "j")])
     keys = np.stack([np.array(rows[k])[order] for k in ("token", "i", "j")], axis=1)
     new = np.append(np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))), len(order))
@@ -278,7 +289,10 @@ def line_classes(lines: DataFrame, edits: int) -> DataFrame:
     wanted = met.select(F.col("line").alias("wanted")).distinct()
     texts = join_dimension(lines, wanted, F.col("line") == F.col("wanted")).groupBy("line").agg(
         F.first("text").alias("text"))
-    sizes = met.groupBy("token").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("n_blocks"))
+    # Lines that share a passage share many tokens; of tokens with the same lines, one will do.
+    same = [F.bit_xor(F.xxhash64("line", F.lit(i))).alias(f"lines_{i}") for i in range(2)]
+    sizes = met.groupBy("token").agg(F.count("*").alias("n"), *same).groupBy("n", "lines_0", "lines_1").agg(
+        F.min("token").alias("token")).select("token", F.ceil(F.col("n") / BLOCK_LINES).alias("n_blocks"))
     # A crowded token's lines are dealt into blocks, and every two blocks meet.
     block = F.pmod(F.xxhash64("line"), F.col("n_blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
@@ -300,7 +314,7 @@ def _repeats(rows: pa.Table, edits: int) -> pa.Table:
     rows = rows.take(pc.sort_indices(
         rows, sort_keys=[(k, "ascending") for k in ("doc_id", "doc", "at")], null_placement="at_start"))
     column = rows["text"].combine_chunks()
-    likeness = Likeness(column.to_pylist(), edits)
+    likeness = Likeness(column, edits)
     owner, token = (np.concatenate(x) for x in zip(*((lines, t) for lines, t, _ in line_tokens(column, edits))))
     order = np.argsort(owner, kind="stable")
     token, bounds = token[order], np.searchsorted(owner[order], np.arange(len(column) + 1))
@@ -315,6 +329,16 @@ def _repeats(rows: pa.Table, edits: int) -> pa.Table:
     return pa.table({"gone": rows["line"].filter(pa.array(gone))})
 
 
+def _with_firsts(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``places`` of the lines in ``firsts`` (line, first, n, gone).  The most common
+    lines, of which there can be COMMON_LINES at most, are sent to all places, so that
+    no task gets all places of one."""
+    common = F.col("n") > (firsts.agg(F.sum("n")).first()[0] or 0) / COMMON_LINES
+    found = places.join(F.broadcast(firsts.filter(common)), "line")
+    rare = firsts.filter(~common)
+    return found.unionByName(places.join(rare, "line"))
+
+
 def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, least: int = LEAST_CHARACTERS,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``into``: ``(text, n_lines, n_removed)``.
@@ -336,9 +360,9 @@ def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, l
     alike = stored(alike.select("class", "line", "text", "first.*"), "lines-alike")
     n = parts(alike.agg(F.sum(F.length("text"))).first()[0] or 0, PART_CHARACTERS)
     gone = in_parts(alike, n, ["class"], lambda t: _repeats(t, edits), "gone long")
-    firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(
-        gone, F.col("line") == F.col("gone"), "left").filter("n > 1 or gone is not null")
-    again = places.join(firsts, "line").filter(F.col("gone").isNotNull() | (place != F.col("first")))
+    firsts = stored(places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(
+        gone, F.col("line") == F.col("gone"), "left").filter("n > 1 or gone is not null"), "line-firsts")
+    again = _with_firsts(places, firsts).filter(F.col("gone").isNotNull() | (place != F.col("first")))
     removed = stored(again.groupBy(F.col("doc").alias("__of")).agg(F.collect_set("at").alias("__gone")), "lines-removed")
     text = F.split(F.col(text_col), "\n", -1)
     left = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(

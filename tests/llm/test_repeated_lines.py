@@ -16,7 +16,7 @@ def test_distance_equals_the_full_table(a, b, limit):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
         row = new
     assert within_edits(a, b, limit) == (row[-1] <= limit)
-    x, y = letter_counts([a, b])
+    x, y = letter_counts(pa.array([a, b], pa.string()))
     assert abs(x - y).sum() <= 2 * row[-1]
 
 
