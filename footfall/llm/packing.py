@@ -16,12 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
 from footfall.llm.storage import stored, table
+from footfall.llm.words import text_bytes
 
 SEQUENCE_TOKENS = 1024
 # The id that ends each document.
@@ -30,15 +32,15 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words that a worker remembers, which bounds its memory.
-REMEMBERED = 500_000
+# White space as that pattern has it.
+WHITE = r"[\s\x0b\x{85}\p{Z}]"
 
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit numbers.
+    """Token ids of whole batches of texts.
 
-    No token spans a single space between two words, so words are encoded once
-    and looked up from then on.  A text with other white space beside a space is
+    No token spans a single space between two words, so each distinct word of a batch
+    is encoded once, all in one call.  A text with other white space beside a space is
     encoded as a whole.
     """
 
@@ -50,32 +52,45 @@ class WordEncoder:
         self._encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self._opens_word = np.zeros(self._encoding.n_vocab, dtype=bool)
         self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-        self._words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")
-
-    def _new_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of a space and each of ``words``, all encoded at once."""
-        ids = self._ids(" " + " ".join(words))
-        cuts = np.append(np.flatnonzero(self._opens_word[ids]), len(ids)) * 4
-        told, cuts = ids.tobytes(), cuts.tolist()
-        return {w: told[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        found = list(map(self._words.get, words))
-        if None in found:
-            new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return self._ids(text).tobytes()
-            ids = self._new_words(new)
-            found = [ids[w] if known is None else known for w, known in zip(words, found)]
-            if len(self._words) < REMEMBERED:
-                self._words.update(ids)
-        if words and (not first or first[-1].isspace()):
-            return self._ids(text).tobytes()
-        return self._ids(first).tobytes() + b"".join(found)
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, bounds)``: text ``i`` has the ids from ``bounds[i]`` to ``bounds[i + 1]``.
+        A null text has none."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        split = pc.split_pattern(texts, " ")
+        first = np.array(split.offsets[:-1]) - split.offsets[0].as_py()
+        n_words = np.diff(np.append(first, len(split.flatten())))
+        distinct = split.flatten().dictionary_encode()
+        word, known = np.array(distinct.indices), distinct.dictionary
+        # White space that a space stands beside makes one token with it.
+        odd = np.array(pc.match_substring_regex(known, f"^$|^{WHITE}|{WHITE}$"))
+        owner = np.repeat(np.arange(len(texts)), n_words)
+        whole = np.bincount(owner, odd[word], minlength=len(texts)) > 0
+        plain = np.flatnonzero(~odd)
+        nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+        spaced = pc.binary_join_element_wise(nothing, known.take(pa.array(plain)), space)
+        ids = self._ids(text_bytes(spaced)[0].tobytes().decode())
+        starts, lengths = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        cuts = np.flatnonzero(self._opens_word[ids])
+        starts[plain], lengths[plain] = cuts, np.diff(np.append(cuts, len(ids)))
+        starts, lengths = starts[word], lengths[word]
+        lengths[whole[owner]] = 0
+        # No space comes before a text's first word; a text encoded as a whole takes its place.
+        opening = texts.filter(pa.array(whole)), split.flatten().take(pa.array(first[~whole]))
+        alone = np.empty(len(texts), dtype=object)
+        for which, own in zip((whole, ~whole), opening):
+            for i, text in zip(np.flatnonzero(which), own.to_pylist()):
+                alone[i] = self._ids(text)
+        lengths[first] = list(map(len, alone))
+        starts[first] = len(ids) + np.cumsum(np.append(0, lengths[first]))[:-1]
+        ids = np.concatenate([ids, *alone])
+        ends = np.cumsum(lengths)
+        bounds = np.append(0, ends[first + n_words - 1]) if len(texts) else np.zeros(1, np.int64)
+        at = np.repeat(starts - ends + lengths, lengths) + np.arange(bounds[-1])
+        return ids[at].astype("<u4"), bounds
 
 
 def token_pieces(docs: DataFrame, vocabulary_dir: str, with_ids: bool = False, id_col: str = "doc_id",
@@ -92,8 +107,9 @@ def token_pieces(docs: DataFrame, vocabulary_dir: str, with_ids: bool = False, i
         encoder = WordEncoder(vocabulary_dir)
         for texts in batches:
             starts, lengths, sums, ids, offsets = [], [], [], [], [0]
-            for text in texts:
-                tokens = encoder.encode(text.as_py() or "") + end
+            all_ids, bounds = encoder.encode(texts)
+            for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
+                tokens = all_ids[first:last].tobytes() + end
                 n = len(tokens) // 4
                 for a in range((n - 1) % size + 1 - size, n, size):
                     part = tokens[max(a, 0) * 4:(a + size) * 4]

@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ needs_vocabulary = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no
 TEXTS = [
     "", None, "one", " two  spaces ", "tab\t next\n\nline ", "l'été 😀 don't  12 345", "a   b", "x" * 3000,
     "word " * 4000, " odd space  ", "a <|endoftext|> b", "trailing\n", "one two\nthree four",
+    "no-break\u00a0 space", "a \u2003b", " ", "  ", "\n", "a ", "a\u0085 b", "x\x1c y", "tab\t",
 ]
 
 
@@ -20,9 +22,11 @@ TEXTS = [
 def test_ids_equal_the_tokenizer():
     known = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     encoder = WordEncoder(FOLDER)
-    for text in TEXTS * 2:
-        ids = known.encode(text or "", add_special_tokens=False).ids
-        assert encoder.encode(text or "") == b"".join(i.to_bytes(4, "little") for i in ids), text
+    for texts in (TEXTS * 2, TEXTS[3:9], *[[t] for t in TEXTS], []):
+        ids, bounds = encoder.encode(pa.array([None, "not seen", *texts], pa.string())[2:])
+        assert len(bounds) == len(texts) + 1 and bounds[-1] == len(ids)
+        for text, a, b in zip(texts, bounds, bounds[1:]):
+            assert list(ids[a:b]) == known.encode(text or "", add_special_tokens=False).ids, text
 
 
 @needs_vocabulary
@@ -34,7 +38,7 @@ def test_pieces_cover_documents_and_sequences(spark):
     for i, text in enumerate(TEXTS[1:], 1):
         mine = placed[placed.doc_id == i].sort_values("piece")
         whole = b"".join(mine.ids)
-        assert whole == encoder.encode(text or "") + (2).to_bytes(4, "little")
+        assert whole == encoder.encode(pa.array([text], pa.string()))[0].tobytes() + (2).to_bytes(4, "little")
         assert list(mine.start) == [0, *mine.length.cumsum()[:-1]] and set(mine.length[1:]) <= {1024}
         assert [zlib.crc32(x) for x in mine.ids] == list(mine.ids_crc32)
     assert len(placed[placed.doc_id.isna()]) == 1 and len(placed[placed.doc_id == 0]) == 2
