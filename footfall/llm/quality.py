@@ -123,6 +123,7 @@ class LineModel:
     def __init__(self, documents: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300):
         """``documents``: line features, line lengths and label of each."""
         self.weights, self.link, self.scale = np.zeros(2 * FEATURES), np.zeros((2, 2)), np.array([1.0, 0.0])
+        self.is_fitted = bool(documents)
         if not documents:
             return
         rows = np.concatenate([r for r, _, _ in documents])
@@ -178,12 +179,12 @@ def _lines(texts: pa.Array) -> pa.Array:
 def fit_quality(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> LineModel:
     """A model from ``labels`` (doc_id, quality) of ``docs`` (doc_id, text).
 
-    At most ``at_most`` labelled ids, picked by hash, are fitted on, so fitting
+    At most ``at_most`` labelled ids among ``docs``, picked by hash, are fitted on, so fitting
     takes the same time for any corpus.  Null labels and ids with two different
     labels are left out; without labels every score is a half.
     """
     picked = (
-        labels.select("doc_id", "quality").dropna().groupBy("doc_id")
+        labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("other")).filter("quality = other")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most).select("doc_id", "quality")
     )
