@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from footfall.llm import decontamination, near_duplicates, packing, quality, repeated_lines
 from footfall.llm.storage import stored, table
 from footfall.operators.joins import join_dimension
+from footfall.sources.lines import evaluated
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose lines the quality model finds good enough."""
+    """Documents whose lines the quality model finds good enough; all, if there are no
+    labels to fit one on."""
     labels = table(spark, data_dir, "labels").filter(~quality.is_held_out(F.col("doc_id")))
-    score = quality.quality_scorer(spark, quality.fit_quality(docs, labels))
+    model = quality.fit_quality(docs, labels)
+    if not model.is_fitted:
+        return docs
+    score = quality.quality_scorer(spark, model)
     return docs.filter(score("text") >= quality.GOOD_SCORE)
 
 
@@ -47,17 +52,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         *[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, an id for each text: the document's own, but for ids that
+    several rows share.  Of those rows, each text stays once."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("__of")), "repeated-ids")
+    plain = docs.withColumn("__row", F.col("doc_id"))
+    if repeated.isEmpty():
+        return plain
+    same = F.col("doc_id").eqNullSafe(F.col("__of"))
+    shared = join_dimension(docs, repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_dimension(plain, repeated, same, "left_anti").unionByName(
+        shared.withColumn("__row", F.xxhash64("doc_id", "text")))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    others = stored(near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select(
+    rows = with_own_ids(docs)
+    others = stored(near_duplicates.near_duplicates(rows, id_col="__row").filter(~F.col("kept")).select(
         F.col("doc_id").alias("__copy")).distinct(), "near-duplicates")
-    return join_dimension(docs, others, F.col("doc_id") == F.col("__copy"), "left_anti")
+    return join_dimension(rows, others, F.col("__row") == F.col("__copy"), "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that don't largely consist of benchmark passages."""
+    """Documents that don't largely consist of benchmark passages, without the passages
+    that they have."""
     found = decontamination.with_benchmark_hits(docs, table(spark, data_dir, "benchmark"), "__hits")
-    return found.filter(~decontamination.is_contaminated("__hits")).select(*docs.columns)
+    left = evaluated(found.filter(~decontamination.is_contaminated("__hits")), "__text",
+                     decontamination.without_spans(F.col("text"), "__hits"))
+    new = {"text": F.col("__text"), "n_chars": F.when(F.col("__text").eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(
+        F.length("__text").cast("long"))}
+    return left.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
