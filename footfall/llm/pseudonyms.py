@@ -39,6 +39,8 @@ FORMS = re.compile(
     r"|(?P<card>(?<![A-Za-z0-9])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|(?!\d{1,12}[ -]\d{13})\d(?:[ -]?\d){12,18})"
     r"(?![A-Za-z0-9]))"
 )
+# Country codes by their first digits: one digit, two digits as listed, else three.
+COUNTRY_CODE = re.compile("[17]|20|27|3[0-4]|36|39|40|41|4[3-9]|5[1-8]|6[0-6]|81|82|84|86|9[0-5]|98|[0-9]{3}")
 GROUP = re.compile(r"[A-Za-z0-9]+")
 # Kinds whose matches may hold a value besides other groups, and the most characters of one.
 GROUPED, MOST_CHARACTERS = ("date", "insurance", "account", "card"), 42
@@ -109,9 +111,10 @@ def _mail(text: str, move) -> str:
 
 
 def _phone(text: str, move) -> str:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)[0]
-    rest = text[len(country):]
-    return country + _respaced(_number(_digits(rest), "phone" + country, move), rest)
+    """The country code stays, however the number is spaced."""
+    digits = _digits(text)
+    country = COUNTRY_CODE.match(digits)[0]
+    return _respaced(country + _number(digits[len(country):], "phone" + country, move), text)
 
 
 def _address(text: str, move) -> str | None:

@@ -37,7 +37,7 @@ RUN_WORDS = 6
 LEAST_CHARACTERS = 20
 # Lines, and characters, that one comparison takes at most on average.
 BLOCK_LINES = 2048
-PART_CHARACTERS = 16_000_000
+PART_CHARACTERS = 8_000_000
 # A line is common if it makes up more than this part of all repeated ones.
 COMMON_LINES = 100_000
 

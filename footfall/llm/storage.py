@@ -15,7 +15,7 @@ __all__ = ["ascii_lower", "in_parts", "new_folder", "parts", "stored", "table"]
 
 
 # Bytes of texts that a Python worker gets at once; 10,000 long texts could fill it.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

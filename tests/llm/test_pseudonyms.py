@@ -63,3 +63,12 @@ def test_odd_rows(spark):
     got = with_pseudonyms(docs, KEY, "new").select("doc_id", "n_replaced", "new.*").collect()
     assert [r[3] for r in got] == [0, 0, 1, 1] and got[0][2] is None and got[1][2] == ""
     assert got[3][2].startswith(got[2][2]) and with_pseudonyms(docs.limit(0), KEY, "new").count() == 0
+
+
+@pytest.mark.parametrize("country", ["1", "49", "353"])
+def test_spellings_of_a_phone_number_stay_linked(country):
+    """Numbers made up for the test."""
+    hide = pseudonymiser(b"key")
+    spellings = [f"+{country} 151 12345678", f"+{country}15112345678", f"+{country}-151-1234-5678", f"+{country} (151) 12345678"]
+    found = {"".join(filter(str.isdigit, hide(s)[0])) for s in spellings if hide(s)[1]}
+    assert len(found) == 1 and found.pop().startswith(country) and hide(spellings[1])[0] != spellings[1]
