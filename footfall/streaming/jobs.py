@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,49 +103,46 @@ def documented_stays_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-_GAP_S = config.STAY_GAP_S
-_STATE = "d long, last long, stay_no int, pending array<long>"
+# An open stay is an interval; times that the watermark has not passed yet wait.
+_OPEN_STAY = "begun long, latest long, n_closed int, waiting array<long>"
 _STAYS = "device string, stay_no int, duration_s long"
 
 
-def _walk_stays(key, batches, state):
-    """Per device: the running-duration stay walk over times the watermark has
-    passed; times still inside the lateness allowance wait in the state."""
-    device = key[0]
-    if state.exists:
-        d, last, stay_no, pending = state.get
-        pending = list(pending)
-    else:
-        d, last, stay_no, pending = 0, None, 0, []
-    times = set(pending)
-    for pdf in batches:
-        times.update(int(t) for t in pdf["ts"])
-    times = sorted(t for t in times if last is None or t > last)
-    if state.hasTimedOut:
-        ready, pending = times, []
-    else:
-        wm = state.getCurrentWatermarkMs() // 1000
-        ready = [t for t in times if t <= wm]
-        pending = [t for t in times if t > wm]
-    out = []
-    for t in ready:
-        if last is not None:
-            g = t - last
-            if g > _GAP_S and d > 0:
-                stay_no += 1
-                out.append((device, stay_no, d))
-                d = 0
-            else:
-                d += g
-        last = t
-    if state.getCurrentWatermarkMs() // 1000 > config.PERIOD_STOP:
+def closed_stays(times: np.ndarray, begun: int, gap_s: int = config.STAY_GAP_S) -> tuple[list[int], int]:
+    """Lengths of the stays that end within ascending ``times``, and when the last one,
+    still open, began.
+
+    The first stay began at ``begun``, and each lasts from its first to its last time.
+    A silence longer than ``gap_s`` ends a stay that lasts already; one that has a single
+    time so far goes on through it."""
+    lengths = []
+    for end in np.flatnonzero(np.diff(times) > gap_s):
+        if times[end] > begun:
+            lengths.append(int(times[end] - begun))
+            begun = times[end + 1]
+    return lengths, int(begun)
+
+
+def _device_stays(key, batches, state):
+    """The stays of one device that the watermark lets end."""
+    begun, latest, n_closed, waiting = state.get if state.exists else (None, None, 0, [])
+    passed = state.getCurrentWatermarkMs() // 1000
+    times = np.unique(np.concatenate([np.array(waiting, dtype=np.int64), *(b["ts"].to_numpy(np.int64) for b in batches)]))
+    ready = times if state.hasTimedOut else times[times <= passed]
+    waiting = times[len(ready):]
+    if latest is not None:
+        ready = np.append(latest, ready[ready > latest])
+    lengths = []
+    if len(ready):
+        lengths, begun = closed_stays(ready, int(ready[0]) if begun is None else begun)
+        latest = int(ready[-1])
+    if passed <= config.PERIOD_STOP:
+        state.update((begun, latest, n_closed + len(lengths), waiting.tolist()))
+        state.setTimeoutTimestamp((int(waiting[-1]) if len(waiting) else config.PERIOD_STOP) * 1000 + 1000)
+    elif state.exists:
         # No later row of the period can arrive: the device is done.
-        if state.exists:
-            state.remove()
-    else:
-        state.update((d, last, stay_no, pending))
-        state.setTimeoutTimestamp((max(pending, default=config.PERIOD_STOP) + 1) * 1000)
-    yield pd.DataFrame(out, columns=["device", "stay_no", "duration_s"])
+        state.remove()
+    yield pd.DataFrame({"device": key[0], "stay_no": range(n_closed + 1, n_closed + len(lengths) + 1), "duration_s": lengths})
 
 
 def compat_stays_stream(stream: DataFrame) -> DataFrame:
@@ -152,7 +150,7 @@ def compat_stays_stream(stream: DataFrame) -> DataFrame:
     per-device state bounded by the lateness allowance."""
     ev = _event_stream(stream, ["device"]).select("device", "ts", "event_time")
     return ev.groupBy("device").applyInPandasWithState(
-        _walk_stays, _STAYS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _device_stays, _STAYS, _OPEN_STAY, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
