@@ -11,8 +11,8 @@ def read_line_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     ``file`` is the file's full path and ``line_id`` is unique but not
     consecutive.  A line feed, a carriage return or both together end a line.
-    Spark's file sources skip hidden and marker files; jobs that must also read
-    those (as the heat map import does) take their lines as a table.
+    Spark's file sources skip hidden and marker files; ``folder.read_folder`` reads
+    those too.
     """
     return spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
