@@ -5,15 +5,20 @@ each unit vector; its bucket is the signed axis it then lies nearest to.  A quer
 looks into the buckets of the axes it lies nearest to itself, in several tables
 with rotations of their own, and ranks what it finds by exact inner products.
 
-How many buckets that takes depends on the data.  It is measured: a bounded
-sample of queries is searched exactly, and enough buckets are looked into to find
-the wanted share of their neighbours.
+How many buckets that takes depends on how near the neighbours are, and on nothing
+else.  So each query first looks into a few buckets.  The last of the neighbours
+found there bounds how far the true ones can be, and with that how many buckets it
+has to look into: one in a dense cluster is done, an isolated one searches on.
+
+In large tables buckets are also made of several axes, so that they stay small; a
+query takes whichever kind leaves it less to compare.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,13 @@ from footfall.llm.storage import stored, table
 NEIGHBOURS = 20
 TABLES = 4
 RECALL = 0.96
-# Queries whose neighbours are searched exactly to choose the number of buckets.
-SAMPLE_QUERIES = 256
+# Buckets per table that every query looks into first.
+FIRST_LOOK = 4
+# Most buckets of several axes that a query looks into per table; one that would need
+# more takes buckets of one axis, of which it can search all.
+FINE_LOOK = 1024
+# Cosines are told apart in steps of one part in this many.
+COSINE_STEPS = 50
 # Vectors, and queries, that one comparison takes at most on average.
 BLOCK = 4096
 
@@ -40,12 +50,14 @@ def _vectors(column: pa.Array, dim: int) -> np.ndarray:
 
 
 class Rotations:
-    """Axis scores of unit vectors in every table; ``hashes`` axes make a bucket."""
+    """Buckets of unit vectors in every table; those of level ``n`` are made of ``n`` axes."""
+
+    def __init__(self, dim: int, tables: int = TABLES, levels: int = 1, seed: int = 7):
+        self.dim, self.width, self.tables, self.levels = dim, 1 << max(1, (dim - 1).bit_length()), tables, levels
+        self.signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, levels, 3, self.width))
 
-    def __init__(self, dim: int, tables: int = TABLES, hashes: int = 1, seed: int = 7):
-        self.dim, self.width, self.hashes = dim, 1 << max(1, (dim - 1).bit_length()), hashes
-        self.signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, hashes, 3, self.width))
-        self.buckets = (2 * self.width) ** hashes
+    def buckets(self, level: int) -> int:
+        return (2 * self.width) ** level
 
     def _turned(self, x: np.ndarray, signs: np.ndarray) -> np.ndarray:
         for flips in signs:
@@ -59,25 +71,84 @@ class Rotations:
             x = x / math.sqrt(self.width)
         return x
 
-    def axes(self, vectors: np.ndarray, table: int) -> list[np.ndarray]:
-        """Per hash, how near each vector lies to each signed axis."""
+    def axes(self, vectors: np.ndarray, table: int, level: int) -> list[np.ndarray]:
+        """How near each vector lies to each signed axis, by rotation."""
         x = np.zeros((len(vectors), self.width))
         x[:, :self.dim] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        turned = [self._turned(x, signs) for signs in self.signs[table]]
+        turned = [self._turned(x, signs) for signs in self.signs[table, :level]]
         return [np.concatenate([t, -t], axis=1) for t in turned]
 
-    def bucket(self, vectors: np.ndarray, table: int) -> np.ndarray:
+    def bucket(self, vectors: np.ndarray, table: int, level: int) -> np.ndarray:
         out = np.zeros(len(vectors), dtype=np.int64)
-        for near in self.axes(vectors, table):
+        for near in self.axes(vectors, table, level):
             out = out * near.shape[1] + near.argmax(axis=1)
         return out
 
-    def scores(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """How near each vector lies to each bucket."""
-        first, *more = self.axes(vectors, table)
-        for near in more:
-            first = (first[:, :, None] + near[:, None, :]).reshape(len(vectors), -1)
-        return first
+    def nearest_buckets(self, vectors: np.ndarray, table: int, level: int, n: int) -> np.ndarray:
+        """The ``n`` buckets that each vector lies nearest to, nearest first."""
+        score, at = np.zeros((len(vectors), 1)), np.zeros((len(vectors), 1), dtype=np.int64)
+        for near in self.axes(vectors, table, level):
+            # The best sums are made of the best parts, so only those go on.
+            score = (score[:, :, None] + near[:, None, :]).reshape(len(vectors), -1)
+            at = (at[:, :, None] * near.shape[1] + np.arange(near.shape[1])).reshape(len(vectors), -1)
+            order = np.argsort(-score, axis=1, kind="stable")[:, :n]
+            score, at = np.take_along_axis(score, order, axis=1), np.take_along_axis(at, order, axis=1)
+        return at
+
+
+@dataclass(frozen=True)
+class Look:
+    """Which buckets a query looks into: those from ``skip`` to ``stop`` by nearness,
+    of one level, in the first ``tables`` tables."""
+
+    level: int
+    skip: int
+    stop: int
+    tables: int
+
+
+def _buckets_needed(rotations: Rotations, level: int, recall: float, pairs: int = 512) -> np.ndarray:
+    """Per step of the cosine, the buckets per table that hold a neighbour at that
+    cosine with probability ``recall``; infinite if there are too many.  Rotations are
+    random, so this holds for any data; it is measured on random pairs."""
+    make = np.random.default_rng(11)
+    x, aside = make.normal(size=(2, pairs, rotations.dim))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    most = rotations.buckets(1) if level == 1 else FINE_LOOK
+    near = [np.concatenate([rotations.nearest_buckets(part, t, level, most) for part in np.array_split(x, 32)])
+            for t in range(rotations.tables)]
+    needed = np.full(COSINE_STEPS, np.inf)
+    for step in range(1, COSINE_STEPS):
+        cosine = step / COSINE_STEPS
+        y, rank = cosine * x + math.sqrt(1 - cosine ** 2) * aside, np.full(pairs, np.inf)
+        for t, buckets in enumerate(near):
+            same = buckets == rotations.bucket(y, t, level)[:, None]
+            rank = np.minimum(rank, np.where(same.any(axis=1), same.argmax(axis=1) + 1, np.inf))
+        needed[step] = np.quantile(rank, recall, method="higher")
+    return needed
+
+
+def further_looks(rotations: Rotations, recall: float) -> list[Look | None]:
+    """Per step of the cosine of a query's last neighbour, where it looks after its
+    first look; None if it has seen enough."""
+    levels = range(1, rotations.levels + 1)
+    needed = np.array([_buckets_needed(rotations, level, recall) for level in levels])
+    share = needed / np.array([[rotations.buckets(level)] for level in levels])
+    looks: list[Look | None] = []
+    for step in range(COSINE_STEPS):
+        if needed[-1, step] <= FIRST_LOOK:
+            looks.append(None)
+            continue
+        level = int(share[:, step].argmin()) + 1
+        if share[level - 1, step] * rotations.tables >= 1:
+            # As much work as all buckets of one table, which hold every vector.
+            looks.append(Look(1, 0, rotations.buckets(1), 1))
+        else:
+            seen = FIRST_LOOK if level == rotations.levels else 0
+            looks.append(Look(level, seen, int(needed[level - 1, step]), rotations.tables))
+    return looks
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -113,37 +184,6 @@ def _merged(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy("query_id").agg(ordered.alias("hits")).select("query_id", F.slice(new, 1, k).alias("hits"))
 
 
-def _probes_needed(rows: DataFrame, queries: DataFrame, rotations: Rotations, k: int, recall: float) -> int:
-    """Buckets per table that find ``recall`` of a query sample's neighbours."""
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).toArrow()
-    if not sample.num_rows:
-        return 1
-    dim = rotations.dim
-    ids, vectors = np.array(sample["id"]), _vectors(sample["vector"], dim)
-    known = rows.sparkSession.sparkContext.broadcast((ids, vectors))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from best(*known.value, np.array(batch["id"]), _vectors(batch["vector"], dim), k).to_batches()
-
-    near = _merged(rows.mapInArrow(search, HITS), k).select("query_id", F.explode("hits.vec_id").alias("id"))
-    pairs = rows.join(F.broadcast(near), "id").select("query_id", "vector").toArrow()
-    if not pairs.num_rows:
-        return 1
-    place = {q: i for i, q in enumerate(ids.tolist())}
-    of = np.array([place[q] for q in pairs["query_id"].to_pylist()])
-    found = _vectors(pairs["vector"], dim)
-    rank = np.full(len(of), rotations.buckets)
-    for t in range(len(rotations.signs)):
-        bucket = rotations.bucket(found, t)
-        for q in np.unique(of):
-            score, mine = rotations.scores(vectors[q:q + 1], t)[0], of == q
-            behind = len(score) - np.searchsorted(np.sort(score), score[bucket[mine]], side="left")
-            rank[mine] = np.minimum(rank[mine], behind)
-    return int(np.quantile(rank, recall, method="higher"))
-
-
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall: float = RECALL,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row that the condition
@@ -153,6 +193,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
     smaller id.  Vectors that are null, zero, of another length than most, or
     hold nulls or non-finite numbers take no part, nor do rows without an id.
     Equal repeated rows count once.
+
+    Each neighbour is found with probability ``recall`` or more, however isolated the
+    query is.  Where lengths differ much, queries look into more buckets, as a long
+    vector can be the nearest from further aside.
     """
     spark = vectors.sparkSession
     values = F.col("v")
@@ -162,10 +206,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
         .filter(F.col("id").isNotNull() & F.exists(values, lambda x: x != 0)
                 & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)))
     )
-    common = usable.groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
+    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+    common = usable.groupBy(F.size("v").alias("dim")).agg(
+        F.count("*").alias("count"), F.max(length).alias("longest")).orderBy(F.desc("count"), "dim").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dim = common["dim"]
+    dim, longest = common["dim"], common["longest"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,33 +222,67 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
     rows = stored(
         usable.filter(F.size("v") == dim).mapInArrow(pack, "id long, is_query boolean, vector binary").distinct(),
         "vectors")
-    # So many axes per bucket that buckets stay near the size of a block.
-    hashes = 2 if common["count"] > BLOCK * 4 * dim else 1
-    rotations = Rotations(dim, hashes=hashes)
+    # One more axis per bucket whenever buckets would outgrow a block.
+    levels = 1
+    while common["count"] > BLOCK * Rotations(dim).buckets(levels):
+        levels += 1
+    rotations = Rotations(dim, levels=levels)
     queries = rows.filter("is_query").select("id", "vector")
-    probes = _probes_needed(rows, queries, rotations, k, recall)
-    tables = range(len(rotations.signs))
+    first = Look(levels, 0, FIRST_LOOK, rotations.tables)
+    found = stored(_search(rows, queries.withColumn("reach", F.lit(None).cast("double")), rotations, [first], 0.0, k),
+                   "first-neighbours")
+    # The last of k neighbours so far; a better one cannot be further aside.
+    reach = found.select(F.col("query_id").alias("id"), F.get("hits", F.lit(k - 1))["score"].alias("reach"))
+    further = _search(rows, queries.join(reach, "id", "left"), rotations, further_looks(rotations, recall), longest, k)
+    return _merged(found.union(further), k).select("query_id", F.posexplode("hits").alias("at", "h")).select(
+        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "h.vec_id", "h.score")
+
+
+def _search(rows: DataFrame, queries: DataFrame, rotations: Rotations, looks: list[Look | None], longest: float,
+            k: int) -> DataFrame:
+    """``(query_id, hits)``: the ``k`` best that each of ``queries`` finds with the look
+    for its ``reach``, the inner product of its last neighbour so far (null: the first
+    look); ``longest`` is the length of the longest vector."""
+    dim, tables = rotations.dim, rotations.tables
+    levels = sorted({look.level for look in looks if look})
+
+    def key(bucket: np.ndarray, table: int, level: int) -> pa.Array:
+        return pa.array((bucket * tables + table) * rotations.levels + level - 1, pa.int64())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _vectors(batch["vector"], dim)
-            for t in tables if len(x) else ():
-                yield pa.record_batch({"place": pa.array(rotations.bucket(x, t) * len(tables) + t, pa.int64()),
-                                       "id": batch["id"], "vector": batch["vector"]})
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for level in levels if len(x) else ():
+                for t in range(tables):
+                    yield pa.record_batch({"place": key(rotations.bucket(x, t, level), t, level),
+                                           "id": batch["id"], "vector": batch["vector"]})
+
+    def seek(part: pa.RecordBatch, look: Look) -> Iterator[pa.RecordBatch]:
+        # Sums of axis scores take 32 MB at most.
+        size = max(1, (1 << 22) // (look.stop * 2 * rotations.width))
+        for a in range(0, part.num_rows, size):
+            some = part.slice(a, size)
+            x = _vectors(some["vector"], dim)
+            for t in range(look.tables):
+                near = rotations.nearest_buckets(x, t, look.level, look.stop)[:, look.skip:]
+                again = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
+                yield pa.record_batch({"place": key(near.ravel(), t, look.level), "id": some["id"].take(again),
+                                       "vector": some["vector"].take(again)})
+
+    def seekers_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 256):
-                part = batch.slice(a, 256)
-                x = _vectors(part["vector"], dim)
-                for t in tables:
-                    near = np.argsort(-rotations.scores(x, t), axis=1, kind="stable")[:, :probes]
-                    again = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
-                    yield pa.record_batch({"place": pa.array(near.ravel() * len(tables) + t, pa.int64()),
-                                           "id": part["id"].take(again), "vector": part["vector"].take(again)})
+            if not batch.num_rows:
+                continue
+            reach = np.nan_to_num(batch["reach"].to_numpy(zero_copy_only=False).astype(float), nan=0.0)
+            own = np.linalg.norm(_vectors(batch["vector"], dim), axis=1)
+            cosine = reach / (own * longest) if longest else reach
+            step = np.clip(cosine * COSINE_STEPS, 0, len(looks) - 1).astype(int)
+            for look in {look for look in looks if look}:
+                mine = np.isin(step, [i for i, other in enumerate(looks) if other == look])
+                yield from seek(batch.filter(pa.array(mine)), look)
 
     kind = "place long, id long, vector binary"
-    members, seekers = rows.select("id", "vector").mapInArrow(place, kind), queries.mapInArrow(look, kind)
+    members, seekers = rows.select("id", "vector").mapInArrow(place, kind), queries.mapInArrow(seekers_of, kind)
     # Crowded buckets are compared block by block.
     sizes = members.groupBy("place").count().join(
         seekers.groupBy("place").agg(F.count("*").alias("seekers")), "place").select(
@@ -224,8 +304,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, recall
     keys = ("place", "m", "s")
     found = dealt(members, "m", "s").groupBy(*keys).cogroup(dealt(seekers, "s", "m").groupBy(*keys)).applyInArrow(
         compare, HITS)
-    return _merged(found, k).select("query_id", F.posexplode("hits").alias("at", "h")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "h.vec_id", "h.score")
+    return _merged(found, k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
