@@ -15,7 +15,6 @@ Stores are Parquet folders on a shared file system:
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +26,7 @@ from footfall.operators import stays as st
 from footfall.operators.sightings import device_times, presence, readings
 from footfall.scratch import stored
 from footfall.sources import tables
-from footfall.sources.sinks import path_exists, rename_path, require_absent
+from footfall.sources.sinks import input_name, path_exists, rename_path, require_absent
 
 # --------------------------------------------------------------- heat map store
 
@@ -218,17 +217,8 @@ def heatmap_restartable(spark: SparkSession, data_dir: str, out_dir: str, n_chun
     return spark.read.parquet(out_dir)
 
 
-def _input_name(spark: SparkSession, path: str) -> str:
-    """A name for the table at ``path`` as it is now: another after a change."""
-    jvm = spark.sparkContext._jvm
-    at = jvm.org.apache.hadoop.fs.Path(path)
-    status = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at)
-    told = f"{status.getPath()}|{status.getModificationTime()}|{status.getLen()}"
-    return hashlib.sha256(told.encode()).hexdigest()[:16]
-
-
 def heatmap_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the restartable heat map to completion.  Without ``out_dir`` its folder
     follows from the input, so the same call resumes a run that was stopped."""
-    own = f"{config.output_root(spark)}/heatmap_restart/{_input_name(spark, f'{data_dir}/sightings.parquet')}"
+    own = f"{config.output_root(spark)}/heatmap_restart/{input_name(spark, f'{data_dir}/sightings.parquet')}"
     return heatmap_restartable(spark, data_dir, out_dir or f"{own}/cells")

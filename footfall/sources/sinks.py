@@ -6,6 +6,7 @@ Paths may be on any Hadoop file system the session can reach.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,14 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not publish {src} as {dst}")
 
 
+def input_name(spark: SparkSession, path: str) -> str:
+    """A name for the table at ``path`` as it is now: another after a change."""
+    fs, p = file_system(spark, path)
+    status = fs.getFileStatus(p)
+    told = f"{status.getPath()}|{status.getModificationTime()}|{status.getLen()}"
+    return hashlib.sha256(told.encode()).hexdigest()[:16]
+
+
 def key_value_line(keys: Sequence[str | Column], value: str | Column) -> Column:
     """``k1,k2,...<TAB>value`` with every part in decimal text."""
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]

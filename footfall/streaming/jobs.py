@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from footfall import config
+from footfall.plans.sensor_health import reported_states
 from footfall.sources import lines as ln
 from footfall.sources import tables
+from footfall.sources.sinks import input_name
 from footfall.streaming.source import END_MARKER, END_TS, read_replay, stage_replay
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LATENESS = "21601 seconds"
 WINDOW = f"{config.BUCKET_S} seconds"
+# A sensor that sent nothing for so many seconds raises an alarm.
+SILENCE_S = 1800
 
 
 def _event_stream(stream: DataFrame, required: list[str]) -> DataFrame:
@@ -154,6 +158,81 @@ def compat_stays_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+def silence_alarms_stream(stream: DataFrame) -> DataFrame:
+    """An alarm for every sensor that has sent nothing for half an hour.
+
+    The rows of a sensor form a session until half an hour passes without one.  An
+    alarm is given once, when no row can arrive any more that would disprove it."""
+    # As with stays, this leaves out rows so late that they would repeat an alarm.
+    heard = _event_stream(stream, ["sensor_id"]).select("sensor_id", "ts", "event_time").dropDuplicates(
+        ["sensor_id", "event_time"])
+    sessions = heard.groupBy("sensor_id", F.session_window("event_time", f"{SILENCE_S} seconds")).agg(
+        F.max("ts").alias("last_ts"))
+    alarm = F.col("last_ts") + SILENCE_S
+    return sessions.select("sensor_id", "last_ts", alarm.alias("alarm_ts")).filter(alarm <= config.PERIOD_STOP)
+
+
+_READINGS = "record_id long, sensor_id int, ts long, doc_id long, received_ts long, battery double, ok boolean"
+# Sightings that the watermark has not passed yet, and the states that they may need.
+_WAITING = "ids array<long>, times array<long>, docs array<long>, told array<long>, batteries array<double>, fine array<boolean>"
+
+
+def with_last_status(sightings: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+    """``sightings`` (record_id, ts), each with the last of ``states`` (doc_id, received_ts,
+    battery, ok) up to its time; of several at one time, the greatest id."""
+    ranked = states.sort_values(["received_ts", "doc_id"], ignore_index=True)
+    # Position -1, before the first state, is on no row and gives nulls.
+    last = np.searchsorted(ranked["received_ts"], sightings["ts"], side="right") - 1
+    return pd.concat([sightings.reset_index(drop=True), ranked.reindex(last).reset_index(drop=True)], axis=1)
+
+
+def _sensor_readings(key, batches, state):
+    """One share of a sensor's sightings, with its states, that the watermark has passed."""
+    passed = state.getCurrentWatermarkMs() // 1000
+    ids, times, *known = state.get if state.exists else [[]] * 6
+    seen = [pd.DataFrame({"record_id": ids, "ts": times}, dtype="int64")]
+    states = [pd.DataFrame(dict(zip(("doc_id", "received_ts", "battery", "ok"), known)))]
+    for batch in () if state.hasTimedOut else batches:
+        seen.append(batch.loc[~batch["is_status"], ["id", "at"]].set_axis(["record_id", "ts"], axis=1))
+        states.append(batch.loc[batch["is_status"], ["id", "at", "battery", "ok"]].set_axis(states[0].columns, axis=1))
+    kinds = {"doc_id": "int64", "received_ts": "int64", "battery": "float64", "ok": "boolean"}
+    seen, states = pd.concat(seen), pd.concat([s.astype(kinds) for s in states]).sort_values(["received_ts", "doc_id"])
+    found, waiting = with_last_status(seen[seen["ts"] <= passed], states), seen[seen["ts"] > passed]
+    if passed <= config.PERIOD_STOP:
+        # Later sightings need the last state before the watermark, and those after it.
+        states = states[max(0, int((states["received_ts"] <= passed).sum()) - 1):]
+        columns = [waiting["record_id"], waiting["ts"], *(states[c] for c in kinds)]
+        state.update(tuple([None if pd.isna(v) else v for v in c.tolist()] for c in columns))
+        state.setTimeoutTimestamp((int(waiting["ts"].min()) if len(waiting) else config.PERIOD_STOP) * 1000 + 1000)
+    elif state.exists:
+        state.remove()
+    found.insert(1, "sensor_id", key[0])
+    yield found.astype({"doc_id": "Int64", "received_ts": "Int64"})
+
+
+def sightings_with_status_stream(sightings: DataFrame, messages: DataFrame, shares: int = 8) -> DataFrame:
+    """Every sighting with its sensor's last reported state, while both keep arriving.
+
+    A sighting waits until the watermark, the earlier of both streams', has passed it, so
+    it does not matter which stream runs ahead.  A busy sensor's sightings are dealt into
+    ``shares``; its messages, few by comparison, go to each of them."""
+    ended = F.col(END_MARKER)
+    told = messages.withColumn("event_time", F.timestamp_seconds(
+        F.when(ended, END_TS).otherwise(F.col("received_ts")))).withWatermark("event_time", LATENESS)
+    states = reported_states(told.filter(F.col("event_time") <= F.timestamp_seconds(F.lit(config.PERIOD_STOP))),
+                             "event_time").filter("sensor_id IS NOT NULL")
+    seen = _event_stream(sightings, ["sensor_id"]).select(
+        "sensor_id", F.pmod(F.xxhash64("record_id"), F.lit(shares)).cast("int").alias("share"), "event_time",
+        F.lit(False).alias("is_status"), F.col("record_id").alias("id"), F.col("ts").alias("at"),
+        F.lit(None).cast("double").alias("battery"), F.lit(None).cast("boolean").alias("ok"))
+    known = states.select(
+        "sensor_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "event_time",
+        F.lit(True).alias("is_status"), F.col("state.doc_id").alias("id"), F.col("state.received_ts").alias("at"),
+        "state.battery", "state.ok")
+    return seen.union(known).groupBy("sensor_id", "share").applyInPandasWithState(
+        _sensor_readings, _READINGS, _WAITING, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def _run_to_sink(df: DataFrame, sink: str, checkpoint: str) -> None:
     query = (
         df.writeStream.format("parquet").outputMode("append")
@@ -179,9 +258,15 @@ def _replayed(spark: SparkSession, data_dir: str, run: str, table: str, order_co
     return stage
 
 
+def _run_dir(spark: SparkSession, data_dir: str, job: str, n_chunks: int, *inputs: str) -> str:
+    """The folder of a job's run on its input as it is now: the same call resumes it."""
+    names = [input_name(spark, tables.table_path(data_dir, t)) for t in inputs]
+    return "/".join([config.output_root(spark), job, *names, f"in-{n_chunks}"])
+
+
 def _sightings_job(job, name: str):
     def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_chunks: int = 16) -> DataFrame:
-        run_dir = out_dir or config.new_run_dir(spark, name)
+        run_dir = out_dir or _run_dir(spark, data_dir, name, n_chunks, "sightings")
         stage = _replayed(spark, data_dir, run_dir, "sightings", "record_id", n_chunks, True)
         return run_stream(spark, job, tables.SIGHTINGS, stage, run_dir)
 
@@ -195,6 +280,18 @@ stream_sensor_volume = _sightings_job(sensor_volume_stream, "stream_sensor_volum
 stream_unique_devices = _sightings_job(unique_devices_stream, "stream_unique_devices")
 stream_visitor_stays = _sightings_job(documented_stays_stream, "stream_visitor_stays")
 stream_visitor_stays_compat = _sightings_job(compat_stays_stream, "stream_visitor_stays_compat")
+silence_alarms = _sightings_job(silence_alarms_stream, "silence_alarms")
+
+
+def stream_sightings_with_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 n_chunks: int = 16) -> DataFrame:
+    """Every sighting with its sensor's last reported state, from two streams."""
+    run_dir = out_dir or _run_dir(spark, data_dir, "stream_sightings_with_status", n_chunks, "sightings", "json_docs")
+    seen = _replayed(spark, data_dir, f"{run_dir}/sightings", "sightings", "record_id", n_chunks, True)
+    told = _replayed(spark, data_dir, f"{run_dir}/messages", "json_docs", "received_ts", n_chunks, True)
+    joined = sightings_with_status_stream(read_replay(spark, tables.SIGHTINGS, seen), read_replay(spark, tables.JSON_DOCS, told))
+    _run_to_sink(joined, f"{run_dir}/sink", f"{run_dir}/checkpoint")
+    return spark.read.parquet(f"{run_dir}/sink")
 
 
 def _typed_lines(stream: DataFrame) -> DataFrame:
@@ -205,7 +302,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
                       n_chunks: int = 16) -> DataFrame:
     """Raw log lines typed continuously into a table, exactly once; lines the
     heat map must reject also go to a quarantine sink."""
-    run_dir = out_dir or config.new_run_dir(spark, "stream_log_ingest")
+    run_dir = out_dir or _run_dir(spark, data_dir, "stream_log_ingest", n_chunks, "log_lines")
     stage = _replayed(spark, data_dir, run_dir, "log_lines", "line_id", n_chunks, False)
     stream = read_replay(spark, tables.TEXT_LINES, stage)
     typed = _typed_lines(stream)

@@ -1,12 +1,19 @@
 """Streams over an arrival-ordered replay, stopped and resumed midway,
 finish with the batch result."""
 
+from collections import Counter
+
+import pandas as pd
+
 from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.sightings import device_times
+from footfall.plans import sensor_health
+from footfall.plans.reference_sql import load
 from footfall.sources import tables
 from footfall.streaming import jobs as sj
 from footfall.streaming.source import stage_replay
+from tests.helpers import assert_same_rows
 
 
 def _resumed(spark, data_dir, job, scratch_dir):
@@ -34,3 +41,26 @@ def test_stream_documented_stays(spark, sf0001, scratch_dir):
     got = _resumed(spark, sf0001, sj.documented_stays_stream, scratch_dir)
     want = st.stays_documented(device_times(tables.sightings(spark, sf0001))).drop("stay_no")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_silence_alarms_resume(spark, sf0001, scratch_dir):
+    assert_same_rows(_resumed(spark, sf0001, sj.silence_alarms_stream, scratch_dir), load("silence_alarms"), sf0001)
+
+
+def test_repeated_call_adds_nothing(spark, sf0001):
+    first, again = (sj.silence_alarms(spark, sf0001, n_chunks=3) for _ in range(2))
+    assert first.inputFiles() == again.inputFiles() and first.count()
+
+
+def test_sightings_with_status_from_two_streams(spark, sf0001, odd):
+    for folder, chunks in ((sf0001, 5), (odd, 3)):
+        got = sj.stream_sightings_with_status(spark, folder, n_chunks=chunks)
+        want = sensor_health.sightings_with_sensor_state(spark, folder)
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_last_status_by_time_then_id():
+    states = pd.DataFrame({"received_ts": [20, 10, 10], "doc_id": [1, 3, 2], "battery": [0.5, None, 0.7], "ok": [True, False, None]})
+    got = sj.with_last_status(pd.DataFrame({"record_id": [1, 2, 3, 4], "ts": [9, 10, 19, 20]}), states)
+    assert got["doc_id"].fillna(0).tolist() == [0, 3, 3, 1]
