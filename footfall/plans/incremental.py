@@ -35,10 +35,10 @@ SCORES = "device string, sensor_id int, score double, n_readings bigint, batch s
 CELLS = "sensor_id int, n_devices bigint, bucket_start bigint"
 
 
-def _replace(df: DataFrame, path: str, *partitions: str) -> None:
-    """Write ``df``, replacing exactly the partitions that it has rows for; each
-    partition is written by one task, as one file."""
-    df.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+def _replace(df: DataFrame, path: str, *partitions: str, spread: tuple[str, ...] = ()) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows for.  Each is
+    written by one task, or by many that share its rows by the columns ``spread``."""
+    df.repartition(*partitions, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partitions).parquet(path)
 
 
@@ -84,8 +84,9 @@ def _write_version(stays: DataFrame, devices: DataFrame, store: str, version: in
     """Write a version whole.  It counts once its devices are there, so a stop in
     between leaves it unused, and the next merge replaces it."""
     v = F.lit(version).cast("int").alias("version")
-    _replace(stays.select("device", "start_ts", "end_ts", "duration_s", v), f"{store}/stays", "version")
-    _replace(devices.select("device", v), f"{store}/touched", "version")
+    _replace(stays.select("device", "start_ts", "end_ts", "duration_s", v), f"{store}/stays", "version",
+             spread=("device", "start_ts"))
+    _replace(devices.select("device", v), f"{store}/touched", "version", spread=("device",))
 
 
 def stays_store_create(spark: SparkSession, store: str, sightings: DataFrame) -> None:

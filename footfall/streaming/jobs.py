@@ -206,8 +206,9 @@ def _sensor_readings(key, batches, state):
         state.setTimeoutTimestamp((int(waiting["ts"].min()) if len(waiting) else config.PERIOD_STOP) * 1000 + 1000)
     elif state.exists:
         state.remove()
-    found.insert(1, "sensor_id", key[0])
-    yield found.astype({"doc_id": "Int64", "received_ts": "Int64"})
+    if len(found):
+        found.insert(1, "sensor_id", key[0])
+        yield found.astype({"doc_id": "Int64", "received_ts": "Int64"})
 
 
 def sightings_with_status_stream(sightings: DataFrame, messages: DataFrame, shares: int = 8) -> DataFrame:
