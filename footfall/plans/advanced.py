@@ -45,8 +45,8 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of devices linked by repeated co-presence: connected components
     of the graph of pairs sharing at least three buckets."""
-    links = oc.co_presence_pairs(hm.assignments(tables.sightings(spark, data_dir)), 3)
-    comps = gr.connected_components(links, "device_a", "device_b")
+    links = oc.co_presence_links(hm.assignments(tables.sightings(spark, data_dir)), 3)
+    comps = gr.connected_components(links, "device", "linked")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("device"), F.col("component").alias("group_id"), "group_size"
