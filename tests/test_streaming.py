@@ -1,7 +1,9 @@
 """Streams over an arrival-ordered replay, stopped and resumed midway,
 finish with the batch result."""
 
+import os
 from collections import Counter
+from glob import glob
 
 import pandas as pd
 
@@ -64,3 +66,18 @@ def test_last_status_by_time_then_id():
     states = pd.DataFrame({"received_ts": [20, 10, 10], "doc_id": [1, 3, 2], "battery": [0.5, None, 0.7], "ok": [True, False, None]})
     got = sj.with_last_status(pd.DataFrame({"record_id": [1, 2, 3, 4], "ts": [9, 10, 19, 20]}), states)
     assert got["doc_id"].fillna(0).tolist() == [0, 3, 3, 1]
+
+
+def test_chunks_are_written_by_one_job_and_read_in_order_of_arrival(spark, scratch_dir):
+    rows = spark.range(1000, numPartitions=7).filter("id < 300 OR id >= 400").withColumnRenamed("id", "record_id")
+    group = f"stage {scratch_dir}"
+    spark.sparkContext.setJobGroup(group, "stage")
+    stage_replay(rows, "record_id", scratch_dir, n_chunks=10, end_marker=False)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("other", "other")
+    # The bounds of the column, its rows and no job for each chunk.
+    assert len(jobs) < 6
+    files = sorted(glob(f"{scratch_dir}/chunk-*/*.parquet"), key=lambda f: os.stat(f).st_mtime_ns)
+    held = [sorted(r.record_id for r in spark.read.parquet(f).collect()) for f in files]
+    assert [ids for ids in held if ids] == [list(range(k, k + 100)) for k in range(0, 1000, 100) if k != 300]
+    assert len(glob(f"{scratch_dir}/chunk-*")) == 10
