@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall import config
 from footfall.operators.sightings import presence
+from footfall.scratch import stored
 
 SLOTS_PER_DAY = config.DAY_S // config.BUCKET_S
 
@@ -109,11 +110,12 @@ def sensor_profiles(cells: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     hcols = [str(h) for h in range(24)]
     hourly = hourly.fillna(0, subset=hcols)
     total = sum(F.col(c) for c in hcols)
-    shares = hourly.select(
+    # Stored, so that counting, fitting and labelling don't each build the heat map anew.
+    shares = stored(hourly.select(
         "sensor_id",
         total.cast("bigint").alias("device_buckets"),
         *[(F.col(c) / total).alias(f"h{c}") for c in hcols],
-    )
+    ), "profiles")
     n = shares.count()
     assembled = VectorAssembler(inputCols=[f"h{c}" for c in hcols], outputCol="features").transform(shares)
     km = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster")
