@@ -37,8 +37,10 @@ CELLS = "sensor_id int, n_devices bigint, bucket_start bigint"
 
 def _replace(df: DataFrame, path: str, *partitions: str, spread: tuple[str, ...] = ()) -> None:
     """Write ``df``, replacing exactly the partitions that it has rows for.  Each is
-    written by one task, or by many that share its rows by the columns ``spread``."""
-    df.repartition(*partitions, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    written by as many tasks as its size asks for, or by many that share its rows by the
+    columns ``spread``."""
+    dealt = df.repartition(*partitions, *spread) if spread else df.hint("rebalance", *partitions)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partitions).parquet(path)
 
 
