@@ -7,6 +7,7 @@ from glob import glob
 
 import pandas as pd
 
+from footfall import config
 from footfall.operators import heatmap as hm
 from footfall.operators import stays as st
 from footfall.operators.sightings import device_times
@@ -49,6 +50,22 @@ def test_silence_alarms_resume(spark, sf0001, scratch_dir):
     assert_same_rows(_resumed(spark, sf0001, sj.silence_alarms_stream, scratch_dir), load("silence_alarms"), sf0001)
 
 
+def _run(spark, job, rows, folder, end_marker=True):
+    stage_replay(spark.createDataFrame(rows, tables.SIGHTINGS), "record_id", f"{folder}/replay", n_chunks=2, end_marker=end_marker)
+    return sj.run_stream(spark, job, tables.SIGHTINGS, f"{folder}/replay", folder)
+
+
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir):
+    before, cores = spark.conf.get(sj.PARTITIONS), spark.sparkContext.defaultParallelism
+    spark.conf.set(sj.PARTITIONS, str(3 * cores))
+    try:
+        _run(spark, sj.unique_devices_stream, [(0, 1, config.PERIOD_START, "a", -50.0)], scratch_dir)
+        assert spark.conf.get(sj.PARTITIONS) == str(3 * cores)
+    finally:
+        spark.conf.set(sj.PARTITIONS, before)
+    assert len(glob(f"{scratch_dir}/checkpoint/state/0/[0-9]*")) == cores
+
+
 def test_repeated_call_adds_nothing(spark, sf0001):
     first, again = (sj.silence_alarms(spark, sf0001, n_chunks=3) for _ in range(2))
     assert first.inputFiles() == again.inputFiles() and first.count()
