@@ -55,6 +55,23 @@ def _run(spark, job, rows, folder, end_marker=True):
     return sj.run_stream(spark, job, tables.SIGHTINGS, f"{folder}/replay", folder)
 
 
+def test_runs_end_after_a_longer_gap_only(spark, scratch_dir):
+    t = config.PERIOD_START
+    # The gaps are 3600, 3601 and 0; all but the last are within one session of buckets.
+    times = [t + 599, t + 4199, t + 7800, t + 7800, t + 90_000]
+    rows = [(i, 1, ts, "a", -50.0) for i, ts in enumerate(times)]
+    got = _run(spark, sj.documented_stays_stream, rows, scratch_dir).collect()
+    assert sorted(map(tuple, got)) == [
+        ("a", t + 599, t + 4199, 3600), ("a", t + 7800, t + 7800, 0), ("a", t + 90_000, t + 90_000, 0)]
+
+
+def test_stays_keep_a_row_for_each_bucket_not_second(spark, scratch_dir):
+    rows = [(i, 1, config.PERIOD_START + i, "a", -50.0) for i in range(1800)]
+    _run(spark, sj.documented_stays_stream, rows, scratch_dir, end_marker=False)
+    kept = [spark.read.format("statestore").option("operatorId", i).load(f"{scratch_dir}/checkpoint").count() for i in (0, 1)]
+    assert sum(kept) <= 4
+
+
 def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir):
     before, cores = spark.conf.get(sj.PARTITIONS), spark.sparkContext.defaultParallelism
     spark.conf.set(sj.PARTITIONS, str(3 * cores))
