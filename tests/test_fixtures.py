@@ -1,11 +1,13 @@
 """Small hand-made cases for each rule, odd rows included (all rows are
 invented for the tests)."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from footfall.operators import heatmap as hm
 from footfall.operators import semistructured as ss
 from footfall.operators import stays as st
+from footfall.operators.json_nodes import BATCH_NODES, node_batches
 from footfall.operators.sightings import device_times, unique_devices
 from footfall.sources import lines as ln
 from footfall.sources.tables import SIGHTINGS
@@ -179,6 +181,15 @@ def test_json_nodes_example(spark):
     }
 
 
+def test_nodes_leave_a_task_in_small_batches():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [str([7] * 50_000), '{"a": "' + "x" * 9 + '"}']})
+    batches = list(node_batches(iter([texts])))
+    assert max(b.num_rows for b in batches) <= BATCH_NODES
+    nodes = pa.Table.from_batches(batches).to_pylist()
+    assert [n["path"] for n in nodes if n["doc_id"] == 1] == ["$", *[f"$[{i}]" for i in range(50_000)]]
+    assert [(n["path"], n["value"]) for n in nodes if n["doc_id"] == 2] == [("$", None), ("$.a", "x" * 9)]
+
+
 def test_status_fields_are_typed(spark):
     df = spark.createDataFrame(
         [(1, None, 0, '{"sensor": 7, "fw": "1.2", "battery": 1, "ok": true, '
