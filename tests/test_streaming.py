@@ -83,6 +83,22 @@ def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir)
     assert len(glob(f"{scratch_dir}/checkpoint/state/0/[0-9]*")) == cores
 
 
+def test_log_lines_and_their_quarantine_run_side_by_side(spark, sf0001, scratch_dir, monkeypatch):
+    said = []
+
+    class Started:
+        def __init__(self, df, sink, checkpoint):
+            said.append("start")
+            spark.createDataFrame([], df.schema).write.parquet(sink)
+
+        def awaitTermination(self):
+            said.append("wait")
+
+    monkeypatch.setattr(sj, "_start_to_sink", Started)
+    sj.stream_log_ingest(spark, sf0001, scratch_dir, n_chunks=1)
+    assert said == ["start", "start", "wait", "wait"]
+
+
 def test_repeated_call_adds_nothing(spark, sf0001):
     first, again = (sj.silence_alarms(spark, sf0001, n_chunks=3) for _ in range(2))
     assert first.inputFiles() == again.inputFiles() and first.count()
