@@ -30,6 +30,8 @@ def likeliest_areas(buckets: np.ndarray, sensors: np.ndarray, cents: np.ndarray,
     take the lowest sensor id wherever several are as good."""
     times, at = np.unique(buckets, return_inverse=True)
     names, which = np.unique(sensors, return_inverse=True)
+    if len(names) == 1:
+        return times, np.repeat(names, len(times))
     best = np.zeros((len(times), len(names)), dtype=np.int64)
     best[at, which] = cents
     linked = np.diff(times) <= gap_s
@@ -45,6 +47,17 @@ def likeliest_areas(buckets: np.ndarray, sensors: np.ndarray, cents: np.ndarray,
     return times, names[chosen]
 
 
+def areas_of_devices(rows: pd.DataFrame, cost: int, gap_s: int) -> pd.DataFrame:
+    """``likeliest_areas`` of every device of ``rows``, in one table: most devices have
+    so few scores that a table for each would take longer than their paths."""
+    columns = [rows[c].to_numpy() for c in ("bucket_start", "sensor_id", "cents")]
+    own = rows.groupby("device", sort=False).indices
+    found = [likeliest_areas(*(c[at] for c in columns), cost, gap_s) for at in own.values()]
+    times, sensors = (np.concatenate(x) for x in zip(*found))
+    devices = np.repeat(np.array(list(own), dtype=object), [len(t) for t, _ in found])
+    return pd.DataFrame({"device": devices, "bucket_start": times, "sensor_id": sensors})
+
+
 def smoothed_areas(scores: DataFrame, move_cost: float = MOVE_COST, gap_s: int = PATH_GAP_S) -> DataFrame:
     """``(device, bucket_start, sensor_id)``: for each bucket of a device, the sensor of
     the path with the greatest total of scores, less ``move_cost`` for each change of
@@ -59,11 +72,7 @@ def smoothed_areas(scores: DataFrame, move_cost: float = MOVE_COST, gap_s: int =
     cost = round(move_cost * 100)
 
     def paths(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for device, own in rows.groupby("device", sort=False):
-            times, sensors = likeliest_areas(own["bucket_start"].to_numpy(), own["sensor_id"].to_numpy(), own["cents"].to_numpy(), cost, gap_s)
-            found.append(pd.DataFrame({"device": device, "bucket_start": times, "sensor_id": sensors}))
-        return pd.concat(found)
+        return areas_of_devices(rows, cost, gap_s)
 
     group = F.pmod(F.xxhash64("device"), F.lit(n_groups)).alias("group")
     return usable.groupBy(group).applyInPandas(

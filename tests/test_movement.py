@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from footfall.operators import movement as mv
@@ -92,3 +93,11 @@ def test_routes_of_two_sensors_are_transitions(spark, sf0001):
     moves = {f"{r[0]},{r[1]}": r.n_devices for r in analytics.sensor_transitions(spark, sf0001).collect()}
     for r in movement.frequent_routes(spark, sf0001).collect():
         assert r.n_sensors == r.route.count(",") + 1 and (r.n_sensors > 2 or moves[r.route] == r.n_devices)
+
+
+def test_areas_of_several_devices_are_those_of_each():
+    rows = pd.DataFrame([("b", 600, 1, 900), ("a", 0, 2, 500), ("b", 0, 3, 100), ("a", 600, 2, 700), ("c", 0, 7, 1)],
+                        columns=["device", "bucket_start", "sensor_id", "cents"])
+    got = mv.areas_of_devices(rows, 10_000, 3600)
+    assert sorted(got.itertuples(index=False, name=None)) == [
+        ("a", 0, 2), ("a", 600, 2), ("b", 0, 1), ("b", 600, 1), ("c", 0, 7)]
