@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import heatmap as hm
-from footfall.operators.joins import join_dimension
+from footfall.operators.joins import fits_broadcast, join_dimension
 from footfall.operators.sightings import bucket_of, period_filter
 from footfall.sources import tables
 from footfall.sources.sinks import path_exists, require_absent
@@ -37,11 +37,15 @@ def same_device(device: Column) -> Column:
     return F.translate(F.trim(device), _UPPER, _LOWER)
 
 
-def _write(df: DataFrame, path: str, rows: int) -> None:
-    """Replace the buckets of ``df``; a crowded one is written by many tasks."""
+def _by_bucket(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` dealt out by bucket, a crowded one to many tasks."""
     share = F.pmod(F.xxhash64(*[c for c in df.columns if c != "bucket"]), F.lit(1 + rows // TASK_ROWS))
-    df.repartition("bucket", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket").parquet(path)
+    return df.repartition("bucket", share)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Replace the buckets of ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def _count_again(spark: SparkSession, store: str, buckets: DataFrame) -> None:
@@ -60,7 +64,7 @@ def create_store(spark: SparkSession, store: str, sightings: DataFrame) -> None:
     require_absent(spark, store)
     bucket = F.when(period_filter("ts"), bucket_of("ts")).otherwise(F.lit(OUTSIDE)).cast("long")
     kept = sightings.select(*tables.SIGHTINGS.names, F.lit(False).alias("erased"), bucket.alias("bucket"))
-    _write(kept, f"{store}/sightings", sightings.count())
+    _write(_by_bucket(kept, sightings.count()), f"{store}/sightings")
     _count_again(spark, store, kept.select("bucket").distinct())
 
 
@@ -97,7 +101,10 @@ def erase_devices(spark: SparkSession, store: str, requests: DataFrame) -> int:
         left = join_dimension(within.filter("NOT erased"), asked, match, "left_anti")
         empty = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in tables.SIGHTINGS.fields],
                                F.lit(True).alias("erased"), "bucket")
-        _write(left.union(empty), f"{store}/sightings", within.count())
+        if not fits_broadcast(asked):
+            left = _by_bucket(left, within.count())
+        # Otherwise rows are still together as they were stored, by bucket.
+        _write(left.union(empty.coalesce(1)), f"{store}/sightings")
     if path_exists(spark, f"{store}/to-count"):
         noted = spark.read.schema("bucket long").parquet(f"{store}/to-count").distinct().collect()
         if noted:

@@ -50,3 +50,13 @@ def test_buckets_without_devices_vanish_and_a_stopped_call_is_finished(spark, sc
     assert erasure.erase_devices(spark, store, asked) == 0
     assert rows(erasure.stored_cells(spark, store)) == [repr((2, t + 600, 1))]
     assert rows(erasure.stored_sightings(spark, store)) == [repr((3, 2, t + 600, "b", -50.0))]
+
+
+def test_erasing_leaves_rows_where_they_are_stored(spark, scratch_dir, monkeypatch):
+    t, store = 1435140000, f"{scratch_dir}/store"
+    seen = spark.createDataFrame([(i, 1, t + 600 * (i % 2), "ab"[i // 2], -50.0) for i in range(4)], tables.SIGHTINGS)
+    erasure.create_store(spark, store, seen)
+    # Few requests need no rows dealt out again.
+    monkeypatch.delattr(erasure, "_by_bucket")
+    assert erasure.erase_devices(spark, store, spark.createDataFrame([("a",)], "device string")) == 2
+    assert [r[0] for r in erasure.stored_sightings(spark, store).orderBy("record_id").collect()] == [2, 3]
