@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import config
@@ -68,18 +68,36 @@ def counts_at_every_level(seen: DataFrame) -> DataFrame:
     """``(level, sensor_id, day, hour_start, n_devices, n_rows)`` per sensor and hour,
     sensor and day, sensor, hour, day and in total, from one pass over ``seen``.
 
-    Rows of a device at a sensor in an hour are merged before they are spread over the
-    levels; a device counts once in each group, however many groups below it has."""
-    merged = seen.groupBy("sensor_id", day_of("ts").alias("day"), bucket_of("ts", HOUR_S).alias("hour_start"), "device").agg(
-        F.count("*").alias("n"))
-    keys = [F.col(c) for c in ("sensor_id", "day", "hour_start")]
-    sensor, day, hour = keys
-    levels = {"sensor_hour": [sensor, hour], "sensor_day": [sensor, day], "sensor": [sensor], "hour": [hour], "day": [day], "total": []}
-    by_id = {sum(1 << (2 - i) for i, k in enumerate(keys) if not any(k is x for x in of)): name for name, of in levels.items()}
-    grouped = merged.groupingSets(list(levels.values()), *keys).agg(
-        F.grouping_id().alias("id"), F.count_distinct("device").alias("n_devices"), F.sum("n").alias("n_rows"))
-    level = reduce(lambda found, x: found.when(F.col("id") == x[0], x[1]), by_id.items(), F)
-    return grouped.select(level.alias("level"), "sensor_id", "day", "hour_start", "n_devices", "n_rows")
+    A device counts once in each group, however many groups below it has: at the first of
+    its sensors and hours there.  So one small table of sensors and hours has the counts of
+    all levels, and no task holds the devices of a level."""
+    hours = seen.groupBy("sensor_id", bucket_of("ts", HOUR_S).alias("hour_start"), "device").agg(F.count("*").alias("n"))
+    # The period starts on a full hour, so no hour is in two days.
+    # Partitions of a set number are not merged into fewer, whose sorts would need more memory.
+    partitions = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = hours.withColumn("day", day_of("hour_start")).repartition(partitions, "device")
+
+    def first(of: list[str], then: list[str]) -> Column:
+        """1 on the first visit of each device to each group ``of``."""
+        return (F.row_number().over(Window.partitionBy("device", *of).orderBy(*then)) == 1).cast("long")
+
+    # Two orders of a device's visits serve all levels.
+    counted = visits.select("*", first([], ["sensor_id", "day", "hour_start"]).alias("total"),
+                            first(["sensor_id"], ["day", "hour_start"]).alias("sensor"),
+                            first(["sensor_id", "day"], ["hour_start"]).alias("sensor_day"),
+                            F.lit(1).cast("long").alias("sensor_hour"),
+                            first(["day"], ["hour_start", "sensor_id"]).alias("day_"),
+                            first(["day", "hour_start"], ["sensor_id"]).alias("hour"))
+    levels = {"sensor_hour": ["sensor_id", "hour_start"], "sensor_day": ["sensor_id", "day"], "sensor": ["sensor_id"],
+              "hour": ["hour_start"], "day": ["day"], "total": []}
+    keys = ["sensor_id", "day", "hour_start"]
+    new = {name: "day_" if name == "day" else name for name in levels}
+    cells = counted.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in new.values()])
+    types = {"sensor_id": "int", "day": "int", "hour_start": "bigint"}
+    each = F.inline(F.array(*[F.struct(
+        F.lit(name).alias("level"), *[(F.col(k) if k in of else F.lit(None).cast(types[k])).alias(k) for k in keys],
+        F.col(new[name]).alias("devices"), F.col("n").alias("n")) for name, of in levels.items()]))
+    return cells.select(each).groupBy("level", *keys).agg(F.sum("devices").alias("n_devices"), F.sum("n").alias("n_rows"))
 
 
 def on_site(stays: DataFrame, start: int = config.PERIOD_START, stop: int = config.PERIOD_STOP,

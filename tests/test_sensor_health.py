@@ -84,3 +84,21 @@ def test_coverage_equals_plain_choice(spark):
 def test_counts_at_every_level_read_sightings_once(spark, sf001):
     plan = _plan(audience.device_counts_at_every_level(spark, sf001))
     assert plan.count("FileScan") == 1 and "rssi" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_counts_at_every_level_hold_no_devices_of_a_level(spark, sf001):
+    plan = _plan(audience.device_counts_at_every_level(spark, sf001))
+    # Rows of devices are not repeated for each level.
+    assert "Expand" not in plan
+
+
+def test_device_counts_once_in_each_group(spark):
+    t = 1435140000
+    rows = [(1, t, "a"), (1, t + 1, "a"), (1, t + 3600, "a"), (2, t, "a"), (2, t + 86400, "a"), (2, t, "b")]
+    found = au.counts_at_every_level(spark.createDataFrame(rows, "sensor_id int, ts long, device string"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("sensor_hour", 1, None, t, 1, 2), ("sensor_hour", 1, None, t + 3600, 1, 1), ("sensor_hour", 2, None, t, 2, 2),
+        ("sensor_hour", 2, None, t + 86400, 1, 1), ("sensor_day", 1, 0, None, 1, 3), ("sensor_day", 2, 0, None, 2, 2),
+        ("sensor_day", 2, 1, None, 1, 1), ("sensor", 1, None, None, 1, 3), ("sensor", 2, None, None, 2, 3),
+        ("hour", None, None, t, 2, 4), ("hour", None, None, t + 3600, 1, 1), ("hour", None, None, t + 86400, 1, 1),
+        ("day", None, 0, None, 2, 5), ("day", None, 1, None, 1, 1), ("total", None, None, None, 2, 6)}
