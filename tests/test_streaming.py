@@ -15,7 +15,7 @@ from footfall.plans import sensor_health
 from footfall.plans.reference_sql import load
 from footfall.sources import tables
 from footfall.streaming import jobs as sj
-from footfall.streaming.source import stage_replay
+from footfall.streaming.source import read_replay, stage_replay
 from tests.helpers import assert_same_rows
 
 
@@ -83,6 +83,18 @@ def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir)
     assert len(glob(f"{scratch_dir}/checkpoint/state/0/[0-9]*")) == cores
 
 
+def test_waiting_sightings_are_kept_as_packed_numbers(spark, scratch_dir):
+    seen = spark.createDataFrame([(i, 1, config.PERIOD_START + i, "a", -50.0) for i in range(4000)], tables.SIGHTINGS)
+    told = spark.createDataFrame([(1, 1, config.PERIOD_START, '{"ok": true}')], tables.JSON_DOCS)
+    streams = []
+    for name, df, order in (("seen", seen, "record_id"), ("told", told, "received_ts")):
+        stage_replay(df, order, f"{scratch_dir}/{name}", n_chunks=1, end_marker=False)
+        streams.append(read_replay(spark, df.schema, f"{scratch_dir}/{name}"))
+    sj._run_to_sink(sj.sightings_with_status_stream(*streams), f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    kept = spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").select("value.groupState.*")
+    assert sum(len(r.sightings) for r in kept.collect()) == 16 * 4000
+
+
 def test_log_lines_and_their_quarantine_run_side_by_side(spark, sf0001, scratch_dir, monkeypatch):
     said = []
 
