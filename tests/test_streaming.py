@@ -83,6 +83,17 @@ def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir)
     assert len(glob(f"{scratch_dir}/checkpoint/state/0/[0-9]*")) == cores
 
 
+def test_repeats_of_a_device_go_before_it_is_dealt_out(spark, scratch_dir):
+    rows = spark.range(50_000).selectExpr("id as record_id", "1 as sensor_id", f"bigint({config.PERIOD_START}) as ts", "'a' as device", "-50D as rssi")
+    stage_replay(rows, "record_id", f"{scratch_dir}/replay", n_chunks=1)
+    stream = sj.unique_devices_stream(read_replay(spark, tables.SIGHTINGS, f"{scratch_dir}/replay"))
+    query = sj._start_to_sink(stream, f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    repeats = [p["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] for p in query.recentProgress]
+    assert sum(repeats) < 100
+    assert spark.read.parquet(f"{scratch_dir}/sink").count() == 1
+
+
 def test_waiting_sightings_are_kept_as_packed_numbers(spark, scratch_dir):
     seen = spark.createDataFrame([(i, 1, config.PERIOD_START + i, "a", -50.0) for i in range(4000)], tables.SIGHTINGS)
     told = spark.createDataFrame([(1, 1, config.PERIOD_START, '{"ok": true}')], tables.JSON_DOCS)
