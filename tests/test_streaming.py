@@ -72,6 +72,18 @@ def test_stays_keep_a_row_for_each_bucket_not_second(spark, scratch_dir):
     assert sum(kept) <= 4
 
 
+def test_volume_keeps_a_row_for_each_share_of_a_cell_not_device(spark, scratch_dir):
+    t = config.PERIOD_START
+    rows = [(i, 1, t, f"device {i % 500}", -50.0) for i in range(1000)] + [(1000 + i, 1, t, None, -50.0) for i in range(3)]
+    stage_replay(spark.createDataFrame(rows, tables.SIGHTINGS), "record_id", f"{scratch_dir}/replay", n_chunks=2, last_chunk=0)
+    sj.run_stream(spark, sj.sensor_volume_stream, tables.SIGHTINGS, f"{scratch_dir}/replay", scratch_dir)
+    kept = [spark.read.format("statestore").option("operatorId", i).load(f"{scratch_dir}/checkpoint").count() for i in (0, 1)]
+    assert 0 < sum(kept) <= 8
+    stage_replay(spark.createDataFrame(rows, tables.SIGHTINGS), "record_id", f"{scratch_dir}/replay", n_chunks=2, first_chunk=1)
+    got = sj.run_stream(spark, sj.sensor_volume_stream, tables.SIGHTINGS, f"{scratch_dir}/replay", scratch_dir)
+    assert [tuple(r) for r in got.select("sensor_id", "n_rows", "n_devices").collect()] == [(1, 1003, 500)]
+
+
 def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch_dir):
     before, cores = spark.conf.get(sj.PARTITIONS), spark.sparkContext.defaultParallelism
     spark.conf.set(sj.PARTITIONS, str(3 * cores))
