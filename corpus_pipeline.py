@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import decontamination, near_duplicates, packing, quality, repeated_lines
@@ -33,23 +33,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Documents without lines that an earlier one has.  One that lost lines was a
     copy and goes, if all it has left are short lines that earlier ones have too."""
     doc, place = F.xxhash64("doc_id", "text"), F.struct("doc_id", "__doc")
-    cut = repeated_lines.without_repeated_lines(docs, "__new").withColumn("__doc", doc)
-    long_line = F.exists(F.split("__new.text", "\n"), lambda x: F.length(x) >= repeated_lines.LEAST_CHARACTERS)
-    bare = (F.col("__new.n_removed") > 0) & ~long_line
-
-    def short_lines(rows: DataFrame, text: str) -> DataFrame:
-        lines = rows.select("doc_id", "__doc", F.explode(F.split(text, "\n", -1)).alias("line"))
-        return lines.filter((F.length("line") < repeated_lines.LEAST_CHARACTERS) & F.col("line").rlike(r"\S"))
-
-    left = stored(short_lines(cut.filter(bare), "__new.text").distinct(), "short-lines-left")
+    keyed = docs.withColumn("__doc", doc)
+    gone = repeated_lines.repeated_places(docs)
+
+    def is_long(line: Column) -> Column:
+        return F.length(line) >= repeated_lines.LEAST_CHARACTERS
+
+    def short_lines(rows: DataFrame) -> DataFrame:
+        lines = rows.select("doc_id", "__doc", F.explode(F.split("text", "\n", -1)).alias("line"))
+        return lines.filter(~is_long(F.col("line")) & F.col("line").rlike(r"\S"))
+
+    # Only long lines go, so documents that lost all of theirs are found by number, without
+    # moving texts.
+    n_long = keyed.select("__doc", F.size(F.filter(F.split("text", "\n", -1), is_long)).alias("n_long"))
+    lost = gone.select(F.col("doc").alias("__bare"), F.size("gone").alias("n_gone"))
+    bare = stored(n_long.join(lost, (F.col("__doc") == F.col("__bare")) & (F.col("n_long") == F.col("n_gone"))).select(
+        "__bare").distinct(), "bare-documents")
+    left = stored(short_lines(join_dimension(keyed, bare, F.col("__doc") == F.col("__bare"))).distinct(), "short-lines-left")
     wanted = left.select(F.col("line").alias("wanted")).distinct()
-    firsts = join_dimension(short_lines(docs.withColumn("__doc", doc), "text"), wanted, F.col("line") == F.col("wanted"))
+    firsts = join_dimension(short_lines(keyed), wanted, F.col("line") == F.col("wanted"))
     firsts = firsts.groupBy("line").agg(F.min(place).alias("first"))
     own = left.join(firsts, "line").filter(place.eqNullSafe(F.col("first"))).select(F.col("__doc").alias("__own"))
-    kept = join_dimension(cut, own.distinct(), F.col("__doc") == F.col("__own"), "left")
+    dropped = bare.join(own.distinct(), F.col("__bare") == F.col("__own"), "left_anti")
+    cut = repeated_lines.without_places(docs, gone, "__new").withColumn("__doc", doc)
+    kept = join_dimension(cut, dropped, F.col("__doc") == F.col("__bare"), "left_anti")
     new = {"text": F.col("__new.text"), "n_chars": F.length("__new.text").cast("long")}
-    return kept.filter(~F.coalesce(bare, F.lit(False)) | F.col("__own").isNotNull()).select(
-        *[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    return kept.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:

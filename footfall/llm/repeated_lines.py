@@ -339,16 +339,10 @@ def _with_firsts(places: DataFrame, firsts: DataFrame) -> DataFrame:
     return found.unionByName(places.join(rare, "line"))
 
 
-def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, least: int = LEAST_CHARACTERS,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``into``: ``(text, n_lines, n_removed)``.
-
-    In order of document id (null first) and place, a line of at least ``least``
-    characters goes if it equals an earlier line, or is within ``edits`` edits of
-    one that stays, or differs from it by at most one word for each 32 words of the
-    shorter line.  With no ``edits``, only equal lines go.  Null texts stay null, with no lines.  Rows that agree in id
-    and text are one document: they keep the same lines.
-    """
+def repeated_places(docs: DataFrame, edits: int = MAX_EDITS, least: int = LEAST_CHARACTERS,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc, gone)``: the places, from 0, of the lines that ``without_repeated_lines`` takes
+    out of a document, for those that lose any.  ``doc`` is the hash of its id and text."""
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     plain = docs.select(F.col(id_col).alias("doc_id"), key.alias("doc"), F.col(text_col).alias("text"))
     lines = _lines(plain, least)
@@ -363,10 +357,17 @@ def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, l
     firsts = stored(places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(
         gone, F.col("line") == F.col("gone"), "left").filter("n > 1 or gone is not null"), "line-firsts")
     again = _with_firsts(places, firsts).filter(F.col("gone").isNotNull() | (place != F.col("first")))
-    removed = stored(again.groupBy(F.col("doc").alias("__of")).agg(F.collect_set("at").alias("__gone")), "lines-removed")
+    return stored(again.groupBy("doc").agg(F.collect_set("at").alias("gone")), "lines-removed")
+
+
+def without_places(docs: DataFrame, places: DataFrame, into: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``into``: ``(text, n_lines, n_removed)``, the text without the
+    lines at ``places``, as ``repeated_places`` gives them."""
+    removed = places.select(F.col("doc").alias("__of"), F.col("gone").alias("__gone"))
     text = F.split(F.col(text_col), "\n", -1)
     left = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(
         F.filter(text, lambda line, at: ~F.array_contains("__gone", at)), "\n"))
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
     return docs.withColumn("__key", key).join(removed, F.col("__key") == F.col("__of"), "left").withColumn(
         into,
         F.struct(left.alias("text"), F.coalesce(F.size(text), F.lit(0)).alias("n_lines"),
@@ -374,6 +375,20 @@ def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, l
     ).drop("__key", "__of", "__gone")
 
 
+def without_repeated_lines(docs: DataFrame, into: str, edits: int = MAX_EDITS, least: int = LEAST_CHARACTERS,
+                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``into``: ``(text, n_lines, n_removed)``.
+
+    In order of document id (null first) and place, a line of at least ``least``
+    characters goes if it equals an earlier line, or is within ``edits`` edits of
+    one that stays, or differs from it by at most one word for each 32 words of the
+    shorter line.  With no ``edits``, only equal lines go.  Null texts stay null, with no lines.  Rows that agree in id
+    and text are one document: they keep the same lines.
+    """
+    places = repeated_places(docs, edits, least, id_col, text_col)
+    return without_places(docs, places, into, id_col, text_col)
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

@@ -40,6 +40,27 @@ def test_without_labels_all_documents_stay(spark, scratch_dir):
     assert corpus_pipeline.keep_good(spark, docs, scratch_dir).count() == 2
 
 
+def test_copies_are_found_without_moving_texts(spark, monkeypatch):
+    plans, threshold = {}, "spark.sql.autoBroadcastJoinThreshold"
+    stored = corpus_pipeline.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(corpus_pipeline, "stored", noted)
+    line = "This line is long enough to be compared."
+    docs = documents(spark, [(1, f"{line}\nshort"), (2, f"{line}\nshort"), (3, f"{line}\nits own"), (4, line), (5, None), (6, "short")])
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert kept == {1: f"{line}\nshort", 3: "its own", 5: None, 6: "short"}
+    assert "SortMergeJoin" not in plans["short-lines-left"]
+
+
 def test_texts_that_share_an_id_are_judged_alone(spark):
     copied = " ".join(f"word{i}" for i in range(50))
     own = " ".join(f"other{i}" for i in range(50))
